@@ -72,7 +72,7 @@ def with_row_index(df: DataFrame, keys=("symbol",), order="date", name="_i") ->
 
 
 def with_ewm_means(df: DataFrame, specs, keys=("symbol",), order="date", index="_i",
-                   length: int = None) -> DataFrame:
+                   length: int = None, seeds: dict = None, keep_sums: bool = False) -> DataFrame:
     """Add weight-normalised exponential means, one per (input, span, output) in specs.
 
     ema[t] = sum(r^i * x[t-i]) / sum(r^i) over earlier-or-equal rows with a non-null x, with
@@ -84,6 +84,10 @@ def with_ewm_means(df: DataFrame, specs, keys=("symbol",), order="date", index="
     aged by r^(j+1), carry the rest of history (older blocks weigh less than e^-40). This is one
     running-sum window partitioned by (key, block) and one carry lookup, all linear in rows and
     planned on the key's existing partitioning. `index` must hold the 0-based row position.
+
+    `seeds` maps an output name to (numerator, denominator) columns holding the sums at the row
+    just before the series starts, so a series can resume where a stored one ended.
+    `keep_sums` keeps those sums as `<output>_num` and `<output>_den` for the next resume.
     """
     specs = list(specs)
     L = length or block_length([s for _, s, _ in specs])
@@ -105,7 +109,14 @@ def with_ewm_means(df: DataFrame, specs, keys=("symbol",), order="date", index="
         carry_num = F.last(F.when(end_of_block, F.col("_ewm_ln")), ignorenulls=True).over(before)
         carry_den = F.last(F.when(end_of_block, F.col("_ewm_ld")), ignorenulls=True).over(before)
         age = F.pow(F.lit(r), j + 1)
+        if seeds and out in seeds:
+            first_block = F.col(blk) == 0
+            carry_num = F.when(first_block, F.col(seeds[out][0])).otherwise(carry_num)
+            carry_den = F.when(first_block, F.col(seeds[out][1])).otherwise(carry_den)
         num = F.col("_ewm_ln") + F.coalesce(carry_num, F.lit(0.0)) * age
         den = F.col("_ewm_ld") + F.coalesce(carry_den, F.lit(0.0)) * age
+        if keep_sums:
+            df = df.withColumn(out + "_num", num).withColumn(out + "_den", den)
+            num, den = F.col(out + "_num"), F.col(out + "_den")
         df = df.withColumn(out, F.when(den > 0, num / den)).drop("_ewm_ln", "_ewm_ld")
     return df.drop(blk, pos)

@@ -105,15 +105,29 @@ def rsi_feature(bars: DataFrame, n: int = 14) -> DataFrame:
     return df.withColumn("rsi", F.lit(100.0) * ratio("_g", F.col("_g") + F.col("_l")))
 
 
-def macd_features(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
+EMA_SUMS = ["_ema_fast_num", "_ema_fast_den", "_ema_slow_num", "_ema_slow_den",
+            "_macd_signal_num", "_macd_signal_den"]
+
+
+def macd_features(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
+                  seeded: bool = False) -> DataFrame:
     """Price-normalised MACD line, its signal line and histogram from weight-normalised
-    exponential means over each symbol's rows."""
+    exponential means over each symbol's rows.
+
+    With `seeded`, the rows carry `_seed_<sum>` columns with the exponential sums at the row
+    before the series starts, and the sums are kept for a later resume.
+    """
     df = bars if "_i" in bars.columns else with_row_index(bars)
     length = block_length([fast, slow, signal])
+    seeds = None
+    if seeded:
+        seeds = {o: ("_seed" + o + "_num", "_seed" + o + "_den")
+                 for o in ("_ema_fast", "_ema_slow", "_macd_signal")}
     df = with_ewm_means(df, [("close", fast, "_ema_fast"), ("close", slow, "_ema_slow")],
-                        length=length)
+                        length=length, seeds=seeds, keep_sums=seeded)
     df = df.withColumn("_macd", F.col("_ema_fast") - F.col("_ema_slow"))
-    df = with_ewm_means(df, [("_macd", signal, "_macd_signal")], length=length)
+    df = with_ewm_means(df, [("_macd", signal, "_macd_signal")], length=length, seeds=seeds,
+                        keep_sums=seeded)
     return (df
             .withColumn("macd_norm", ratio("_macd", "close"))
             .withColumn("macd_signal_norm", ratio("_macd_signal", "close"))
@@ -146,14 +160,14 @@ def next_day_label(bars: DataFrame, threshold: float = 0.002) -> DataFrame:
         "target", F.coalesce((F.col("next_return") > F.lit(threshold)).cast("int"), F.lit(0)))
 
 
-def all_features(bars: DataFrame, label: bool = True) -> DataFrame:
+def all_features(bars: DataFrame, label: bool = True, seeded: bool = False) -> DataFrame:
     """Every indicator of the feature table, optionally with the next-day label."""
     df = with_row_index(bars)
     df = (df.transform(price_return_features)
           .transform(moving_average_features)
           .transform(volatility_features)
           .transform(rsi_feature)
-          .transform(macd_features)
+          .transform(lambda d: macd_features(d, seeded=seeded))
           .transform(volume_features))
     if label:
         df = df.transform(next_day_label)

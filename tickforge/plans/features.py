@@ -164,3 +164,26 @@ def macd_restart_gap(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
                       (F.col("macd_norm") - F.col("full_macd_norm")).alias("gap"))
 
 
+
+
+def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from tickforge.operators.quality import bar_quality_report as report
+    return report(table(spark, root, "daily_bars"))
+
+
+def late_bar_corrections(spark: SparkSession, root: str) -> DataFrame:
+    from tickforge.operators.quality import late_bar_corrections as audit
+    return audit(table(spark, root, "daily_bars"))
+
+
+def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from tickforge.operators.sketches import return_quantiles
+    return return_quantiles(price_return_features(spark, root))
+
+
+def watchlist_coverage(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    from tickforge.operators.reports import watchlist_coverage as coverage
+    from tickforge.sources.broker import latest_quotes
+    return coverage(table(spark, root, "watchlists"), clean(spark, root),
+                    live_features(spark, root, as_of), latest_quotes(
+                        table(spark, root, "trade_prints")))

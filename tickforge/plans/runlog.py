@@ -49,3 +49,44 @@ def run_gate_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def signal_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     return reports.signal_hit_rate(runs(spark, root), clean(spark, root))
+
+
+def performance_tables(spark: SparkSession, root: str, as_of: str = REPORT_DATE) -> dict:
+    """Every part of the performance report as named DataFrames.
+
+    Without logged runs the report ends after the account summary and positions.
+    """
+    from tickforge.plans import broker
+    out = {
+        "summary": broker.account_summary(spark, root),
+        "positions": broker.open_positions_report(spark, root),
+        "closed_orders": broker.recent_closed_orders(spark, root),
+    }
+    log = runs(spark, root)
+    if log.isEmpty():
+        return out
+    out.update({
+        "action_counts": reports.action_counts(log),
+        "equity_curve": reports.equity_curve(log),
+        "risk": reports.drawdown_metrics(reports.equity_curve(log)),
+        "benchmark": benchmark_comparison(spark, root, as_of),
+    })
+    return out
+
+
+def performance_report(spark: SparkSession, root: str, as_of: str = REPORT_DATE) -> DataFrame:
+    """One row per account: return, positions, logged actions, drawdowns and benchmark verdict."""
+    from pyspark.sql import functions as F
+    t = performance_tables(spark, root, as_of)
+    counts = t["positions"].groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("positions"), F.sum("pnl").alias("unrealized_pnl"))
+    closed = t["closed_orders"].groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("recent_closed_orders"))
+    out = t["summary"].join(counts, "account_id", "left").join(closed, "account_id", "left")
+    if "action_counts" in t:
+        out = (out.join(t["action_counts"], "account_id", "left")
+               .join(t["risk"].select("account_id", "range_drawdown_pct", "max_drawdown_pct"),
+                     "account_id", "left")
+               .join(t["benchmark"].select("account_id", "index_return_pct", "verdict"),
+                     "account_id", "left"))
+    return out

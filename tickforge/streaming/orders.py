@@ -63,3 +63,16 @@ def read_order_state(spark: SparkSession, path: str) -> DataFrame:
 
 def state_columns():
     return ORDER_STATE_COLUMNS
+
+
+def start_order_stream(stream, path: str, checkpoint: str, trigger: dict = None):
+    """Merge every micro-batch of a streaming order event feed into the order table."""
+    spark = stream.sparkSession
+
+    def apply(df, batch_id):
+        merge_order_events(spark, df, path)
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
