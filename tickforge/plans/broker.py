@@ -58,3 +58,64 @@ def open_positions_report(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_accounts(spark: SparkSession, root: str) -> DataFrame:
     from tickforge.operators.sketches import order_popularity
     return order_popularity(order_states(spark, root))
+
+
+# Reference SQL (DuckDB over the raw tables) for the broker-state queries.
+ORDER_STATES_SQL = """
+WITH s AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id
+                                 ORDER BY updated_at DESC, received_at DESC, status DESC) AS rn
+    FROM order_events) t
+  WHERE rn = 1)
+"""
+
+CURRENT_ACCOUNTS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY fetched_at DESC) AS rn
+    FROM account_snapshots) t
+  WHERE rn = 1),
+reads AS (
+  SELECT account_id, count(DISTINCT fetched_at) AS reads FROM account_snapshots
+  GROUP BY account_id)
+SELECT l.account_id, status, currency,
+       try_cast(trim(cash) AS DOUBLE) AS cash,
+       try_cast(trim(portfolio_value) AS DOUBLE) AS portfolio_value,
+       try_cast(trim(buying_power) AS DOUBLE) AS buying_power,
+       fetched_at, reads
+FROM latest l JOIN reads r ON l.account_id = r.account_id
+"""
+
+ACCOUNT_SUMMARY_SQL = """
+WITH a AS (""" + CURRENT_ACCOUNTS_SQL + """)
+SELECT account_id, status, cash, portfolio_value,
+       100 * ((portfolio_value - 100000.0) / 100000.0) AS total_return_pct
+FROM a
+"""
+
+LATEST_QUOTES_SQL = """
+SELECT symbol, price, ts, trade_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, trade_id DESC) AS rn
+  FROM trade_prints WHERE price > 0 AND NOT isnan(price)) t
+WHERE rn = 1
+"""
+
+PENDING_SYMBOLS_SQL = ORDER_STATES_SQL + """
+SELECT account_id, symbol, count(*) AS open_orders,
+       coalesce(sum(CASE WHEN side = 'buy' THEN try_cast(trim(qty) AS DOUBLE) END), 0.0)
+         AS open_buy_qty
+FROM s WHERE status NOT IN ('filled', 'canceled', 'expired', 'rejected')
+GROUP BY account_id, symbol
+"""
+
+CURRENT_POSITIONS_SQL = """
+SELECT DISTINCT p.account_id, p.symbol, try_cast(trim(qty) AS BIGINT) AS qty,
+       try_cast(trim(avg_entry_price) AS DOUBLE) AS entry_price,
+       try_cast(trim(current_price) AS DOUBLE) AS current_price,
+       try_cast(trim(unrealized_pl) AS DOUBLE) AS pnl,
+       try_cast(trim(unrealized_plpc) AS DOUBLE) AS pnl_pct, p.fetched_at
+FROM position_snapshots p
+JOIN (SELECT account_id, max(fetched_at) AS f FROM position_snapshots GROUP BY account_id) l
+  ON p.account_id = l.account_id AND p.fetched_at = l.f
+"""

@@ -187,3 +187,137 @@ def watchlist_coverage(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
     return coverage(table(spark, root, "watchlists"), clean(spark, root),
                     live_features(spark, root, as_of), latest_quotes(
                         table(spark, root, "trade_prints")))
+
+
+# Reference SQL (DuckDB, with the raw tables registered as views under their names) stating
+# what the bar and feature queries return; tests compare the queries with it.
+CLEAN_BARS_SQL = """
+WITH norm AS (
+  SELECT symbol, date,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         volume, received_at
+  FROM daily_bars),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY received_at DESC,
+           close DESC NULLS LAST, volume DESC NULLS LAST, open DESC NULLS LAST,
+           high DESC NULLS LAST, low DESC NULLS LAST) AS rn
+  FROM norm),
+clean AS (
+  SELECT symbol, date, open, high, low, close, volume, received_at FROM ranked
+  WHERE rn = 1 AND isodow(date) <= 5
+    AND NOT coalesce(open <= 0 OR high <= 0 OR low <= 0 OR close <= 0, false)
+    AND NOT coalesce(high < low, false))
+"""
+
+INGEST_DAILY_BARS_SQL = CLEAN_BARS_SQL + "SELECT * FROM clean"
+
+PRICE_RETURN_FEATURES_SQL = CLEAN_BARS_SQL + """
+SELECT symbol, date,
+       (close - prev) / nullif(prev, 0) AS return_cc,
+       (close - open) / nullif(open, 0) AS return_oc,
+       (open - prev) / nullif(prev, 0) AS overnight_gap,
+       (high - prev) / nullif(prev, 0) AS upside,
+       (low - prev) / nullif(prev, 0) AS downside,
+       (high - low) / nullif(close, 0) AS intraday_range,
+       (close - low) / nullif(high - low, 0) AS close_position,
+       CAST(isodow(date) - 1 AS INTEGER) AS day_of_week
+FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY date) AS prev FROM clean) t
+"""
+
+MOVING_AVERAGE_FEATURES_SQL = CLEAN_BARS_SQL + """,
+ma AS (
+  SELECT symbol, date, close,
+         CASE WHEN count(close) OVER w10 = 10 THEN avg(close) OVER w10 END AS ma_10,
+         CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS ma_50
+  FROM clean
+  WINDOW w10 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)),
+lagged AS (
+  SELECT *, lag(ma_10, 5) OVER (PARTITION BY symbol ORDER BY date) AS ma_10_5,
+            lag(ma_50, 5) OVER (PARTITION BY symbol ORDER BY date) AS ma_50_5
+  FROM ma)
+SELECT symbol, date, ma_10, ma_50,
+       (close - ma_10) / nullif(ma_10, 0) AS price_vs_ma10,
+       (close - ma_50) / nullif(ma_50, 0) AS price_vs_ma50,
+       (ma_10 - ma_50) / nullif(ma_50, 0) AS ma_diff,
+       (ma_10 - ma_10_5) / nullif(ma_10_5, 0) AS ma_10_slope,
+       (ma_50 - ma_50_5) / nullif(ma_50_5, 0) AS ma_50_slope
+FROM lagged
+"""
+
+RSI_FEATURE_SQL = CLEAN_BARS_SQL + """,
+d AS (
+  SELECT symbol, date,
+         coalesce(close - lag(close) OVER (PARTITION BY symbol ORDER BY date), 0) AS d
+  FROM clean),
+gl AS (
+  SELECT symbol, date,
+         CASE WHEN count(*) OVER w = 14 THEN avg(greatest(d, 0)) OVER w END AS g,
+         CASE WHEN count(*) OVER w = 14 THEN avg(greatest(-d, 0)) OVER w END AS l
+  FROM d
+  WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT symbol, date, 100 * (g / nullif(g + l, 0)) AS rsi FROM gl
+"""
+
+VOLUME_FEATURES_SQL = CLEAN_BARS_SQL + """,
+v AS (
+  SELECT symbol, date, volume,
+         (close - lag(close) OVER (PARTITION BY symbol ORDER BY date))
+           / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY date), 0) AS return_cc,
+         CASE WHEN count(volume) OVER w10 = 10 THEN avg(volume) OVER w10 END AS volume_ma_10,
+         CASE WHEN count(volume) OVER w50 = 50 THEN avg(volume) OVER w50 END AS volume_ma_50
+  FROM clean
+  WINDOW w10 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW))
+SELECT symbol, date, volume_ma_10, volume_ma_50,
+       volume / nullif(volume_ma_10, 0) AS volume_ratio,
+       volume_ma_10 / nullif(volume_ma_50, 0) AS volume_trend,
+       return_cc * (volume / nullif(volume_ma_10, 0)) AS price_volume
+FROM v
+"""
+
+NEXT_DAY_LABEL_SQL = CLEAN_BARS_SQL + """
+SELECT symbol, date, next_return,
+       coalesce(CAST(next_return > 0.002 AS INTEGER), 0) AS target
+FROM (SELECT symbol, date,
+             (lead(close) OVER (PARTITION BY symbol ORDER BY date) - close)
+               / nullif(close, 0) AS next_return
+      FROM clean) t
+"""
+
+INDICATOR_SNAPSHOT_SQL = CLEAN_BARS_SQL + """,
+r AS (
+  SELECT symbol, date, close,
+         (close - lag(close) OVER (PARTITION BY symbol ORDER BY date))
+           / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY date), 0) AS return_cc,
+         coalesce(close - lag(close) OVER (PARTITION BY symbol ORDER BY date), 0) AS d,
+         CASE WHEN count(close) OVER w10 = 10 THEN avg(close) OVER w10 END AS ma_10,
+         CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS ma_50
+  FROM clean
+  WINDOW w10 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)),
+s AS (
+  SELECT symbol, date, close, return_cc, ma_10, ma_50,
+         CASE WHEN count(return_cc) OVER w10 = 10 THEN stddev_samp(return_cc) OVER w10 END
+           AS volatility_10,
+         CASE WHEN count(return_cc) OVER w50 = 50 THEN stddev_samp(return_cc) OVER w50 END
+           AS volatility_50,
+         CASE WHEN count(*) OVER w14 = 14 THEN avg(greatest(d, 0)) OVER w14 END AS g,
+         CASE WHEN count(*) OVER w14 = 14 THEN avg(greatest(-d, 0)) OVER w14 END AS l
+  FROM r
+  WINDOW w10 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
+ok AS (
+  SELECT symbol, date, close, return_cc, ma_10, ma_50, volatility_10, volatility_50,
+         100 * (g / nullif(g + l, 0)) AS rsi
+  FROM s)
+SELECT symbol, date, close, return_cc, ma_10, ma_50, volatility_10, volatility_50, rsi
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn FROM ok
+      WHERE return_cc IS NOT NULL AND ma_10 IS NOT NULL AND ma_50 IS NOT NULL
+        AND volatility_10 IS NOT NULL AND volatility_50 IS NOT NULL AND rsi IS NOT NULL) t
+WHERE rn = 1
+"""

@@ -90,3 +90,41 @@ def performance_report(spark: SparkSession, root: str, as_of: str = REPORT_DATE)
                .join(t["benchmark"].select("account_id", "index_return_pct", "verdict"),
                      "account_id", "left"))
     return out
+
+
+# Reference SQL (DuckDB over the raw tables) for the run-log queries.
+DISTINCT_RUNS_SQL = """
+WITH r AS (SELECT DISTINCT ON (account_id, run_time) * FROM bot_runs)
+"""
+
+ACTION_COUNTS_SQL = DISTINCT_RUNS_SQL + """,
+t AS (SELECT account_id, unnest(trades) AS t FROM r),
+c AS (
+  SELECT account_id,
+         sum(CASE WHEN starts_with(t.action, 'BUY') THEN 1 ELSE 0 END) AS buys,
+         sum(CASE WHEN starts_with(t.action, 'SELL') THEN 1 ELSE 0 END) AS sells,
+         sum(CASE WHEN starts_with(t.action, 'SKIP') THEN 1 ELSE 0 END) AS skips
+  FROM t GROUP BY account_id),
+n AS (SELECT account_id, count(*) AS runs FROM r GROUP BY account_id)
+SELECT n.account_id, n.runs, CAST(coalesce(buys, 0) AS BIGINT) AS buys,
+       CAST(coalesce(sells, 0) AS BIGINT) AS sells, CAST(coalesce(skips, 0) AS BIGINT) AS skips
+FROM n LEFT JOIN c ON n.account_id = c.account_id
+"""
+
+EQUITY_CURVE_SQL = DISTINCT_RUNS_SQL + """
+SELECT account_id, run_time,
+       CAST(row_number() OVER (PARTITION BY account_id ORDER BY run_time) AS INTEGER) AS seq,
+       CAST(run_time AS DATE) AS date,
+       coalesce(try_cast(trim(portfolio_value) AS DOUBLE), 0.0) AS value,
+       CAST(100000.0 AS DOUBLE) AS baseline
+FROM r
+"""
+
+RUN_GATE_AUDIT_SQL = DISTINCT_RUNS_SQL + """
+SELECT account_id, run_time, weekday, weekday >= 5 AS weekend, repeat_of_day FROM (
+  SELECT account_id, run_time, CAST(isodow(CAST(run_time AS DATE)) - 1 AS INTEGER) AS weekday,
+         row_number() OVER (PARTITION BY account_id, CAST(run_time AS DATE)
+                            ORDER BY run_time) > 1 AS repeat_of_day
+  FROM r) t
+WHERE weekday >= 5 OR repeat_of_day
+"""
