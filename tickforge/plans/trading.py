@@ -82,7 +82,9 @@ def daily_trading_run(spark: SparkSession, root: str, run_time: str = RUN_TIME,
     signals = modeling.generate_signals(spark, root, as_of)
     tables = decide(state, signals, run_time)
     out = scratch_path(spark, "runs", dataset_key(root))
-    log_path = stable_path(spark, "runlog", dataset_key(root))
+    log_path = stable_path(spark, "run_log_store", dataset_key(root))
+    # The store continues the folder's own run log; appending it again adds nothing.
+    runlog.append_run_log(spark, table(spark, root, "bot_runs"), log_path)
     paths = execute(spark, tables, out, log_path)
     return spark.read.parquet(paths["records"])
 
