@@ -32,7 +32,7 @@ def test_exit_rules(spark):
 def test_position_dollars_tiers(spark):
     df = spark.createDataFrame([(0.59,), (0.60,), (0.65,), (0.70,)], "c double")
     got = [r[0] for r in df.select(ops.position_dollars(F.col("c"), F.lit(100000.0))).collect()]
-    # Binary floats, as the reference computes them: 100000 * 0.07 is 7000.000000000001.
+    # Budgets are binary floats: 100000 * 0.07 is 7000.000000000001.
     assert got == [0.0, 100000.0 * 0.05, 100000.0 * 0.07, 100000.0 * 0.10]
 
 

@@ -47,13 +47,15 @@ def merge_order_events(spark: SparkSession, events: DataFrame, path: str,
     stored = _read(spark, path + "/events", EVENTS_STORED)
     stored_keys = stored.join(touched, "bucket", "left_semi").select(*EVENT_KEY, "bucket")
     fresh = batch.join(stored_keys, EVENT_KEY + ["bucket"], "left_anti")
-    fresh.write.mode("append").partitionBy("bucket").parquet(path + "/events")
+    # One file per bucket per merge: readers of a bucket open few files.
+    fresh.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(
+        path + "/events")
     events_now = spark.read.schema(EVENTS_STORED).parquet(path + "/events").join(
         touched, "bucket", "left_semi")
     state = order_states(events_now.drop("bucket")).withColumn(
         "bucket", bucket_of("order_id", buckets))
-    (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path + "/state"))
+    (state.repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path + "/state"))
 
 
 def read_order_state(spark: SparkSession, path: str) -> DataFrame:
