@@ -119,3 +119,35 @@ FROM position_snapshots p
 JOIN (SELECT account_id, max(fetched_at) AS f FROM position_snapshots GROUP BY account_id) l
   ON p.account_id = l.account_id AND p.fetched_at = l.f
 """
+
+ORDER_STATE_MERGE_SQL = ORDER_STATES_SQL + """,
+counts AS (SELECT order_id, count(*) AS event_count
+           FROM (SELECT DISTINCT order_id, status, updated_at FROM order_events) t
+           GROUP BY order_id)
+SELECT s.order_id, account_id, symbol, side, order_type, time_in_force,
+       try_cast(trim(qty) AS DOUBLE) AS qty, try_cast(trim(filled_qty) AS DOUBLE) AS filled_qty,
+       try_cast(trim(filled_avg_price) AS DOUBLE) AS filled_avg_price, status, submitted_at,
+       updated_at, status NOT IN ('filled', 'canceled', 'expired', 'rejected') AS is_open,
+       event_count
+FROM s JOIN counts c ON s.order_id = c.order_id
+"""
+
+RECENT_CLOSED_ORDERS_SQL = ORDER_STATES_SQL + """
+SELECT account_id, CAST(rank AS INTEGER) AS rank, order_id,
+       CAST(submitted_at AT TIME ZONE 'UTC' AS DATE) AS date, upper(side) AS side, symbol, qty,
+       status,
+       coalesce(printf('%.2f', try_cast(trim(filled_avg_price) AS DOUBLE)), 'pending')
+         AS price_text
+FROM (SELECT *, row_number() OVER (PARTITION BY account_id
+                                   ORDER BY submitted_at DESC, order_id) AS rank
+      FROM s WHERE status IN ('filled', 'canceled', 'expired', 'rejected')) t
+WHERE rank <= 20
+"""
+
+OPEN_POSITIONS_REPORT_SQL = """
+WITH p AS (""" + CURRENT_POSITIONS_SQL + """)
+SELECT account_id, symbol, qty, entry_price, current_price, pnl,
+       100 * pnl_pct AS pnl_pct_points,
+       count(*) OVER (PARTITION BY account_id) AS position_count
+FROM p
+"""

@@ -321,3 +321,93 @@ FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn
         AND volatility_10 IS NOT NULL AND volatility_50 IS NOT NULL AND rsi IS NOT NULL) t
 WHERE rn = 1
 """
+
+VOLATILITY_FEATURES_SQL = CLEAN_BARS_SQL + """,
+r AS (
+  SELECT symbol, date, high, low,
+         (close - lag(close) OVER (PARTITION BY symbol ORDER BY date))
+           / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY date), 0) AS return_cc,
+         sqrt((ln(high / nullif(low, 0)) * ln(high / nullif(low, 0))) / (4 * ln(2))) AS park
+  FROM clean),
+v AS (
+  SELECT symbol, date,
+         CASE WHEN count(return_cc) OVER w10 = 10 THEN stddev_samp(return_cc) OVER w10 END
+           AS volatility_10,
+         CASE WHEN count(return_cc) OVER w50 = 50 THEN stddev_samp(return_cc) OVER w50 END
+           AS volatility_50,
+         CASE WHEN count(park) OVER w10 = 10 THEN avg(park) OVER w10 END AS parkinson_vol
+  FROM r
+  WINDOW w10 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW))
+SELECT symbol, date, volatility_10, volatility_50,
+       volatility_10 / nullif(volatility_50, 0) AS vol_ratio,
+       volatility_10 * sqrt(252) AS volatility_annual, parkinson_vol,
+       (volatility_10 - lag(volatility_10, 5) OVER (PARTITION BY symbol ORDER BY date))
+         / nullif(lag(volatility_10, 5) OVER (PARTITION BY symbol ORDER BY date), 0)
+         AS vol_change
+FROM v
+"""
+
+NORMALIZED_FEED_SQL = """
+WITH norm AS (
+  SELECT symbol, date,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         volume, received_at
+  FROM daily_bars)
+"""
+
+LATE_BAR_CORRECTIONS_SQL = NORMALIZED_FEED_SQL + """,
+keys AS (
+  SELECT symbol, date,
+         count(DISTINCT (open, high, low, close, volume)) AS versions,
+         min(received_at) AS first_received_at, max(received_at) AS final_received_at
+  FROM norm GROUP BY symbol, date),
+firsts AS (
+  SELECT symbol, date, close AS first_close FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date
+                                 ORDER BY received_at, close NULLS LAST) AS rn FROM norm) t
+  WHERE rn = 1),
+finals AS (
+  SELECT symbol, date, close AS final_close FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY received_at DESC,
+             close DESC NULLS LAST, volume DESC NULLS LAST) AS rn FROM norm) t
+  WHERE rn = 1)
+SELECT k.symbol, k.date, versions, first_received_at, final_received_at, first_close,
+       final_close, 100 * ((final_close - first_close) / nullif(first_close, 0))
+         AS close_change_pct
+FROM keys k JOIN firsts f ON k.symbol = f.symbol AND k.date = f.date
+JOIN finals l ON k.symbol = l.symbol AND k.date = l.date
+WHERE versions >= 2
+"""
+
+BAR_QUALITY_REPORT_SQL = CLEAN_BARS_SQL + """,
+cur AS (SELECT * FROM ranked WHERE rn = 1),
+quarantined AS (
+  SELECT symbol, count(*) AS quarantined_keys FROM cur
+  WHERE isodow(date) > 5 OR coalesce(open <= 0 OR high <= 0 OR low <= 0 OR close <= 0, false)
+     OR coalesce(high < low, false)
+  GROUP BY symbol),
+distinct_rows AS (SELECT symbol, count(*) AS n FROM (SELECT DISTINCT * FROM norm) t
+                  GROUP BY symbol),
+revised AS (
+  SELECT symbol, count(*) FILTER (WHERE versions >= 2) AS revised_keys, count(*) AS keys
+  FROM (SELECT symbol, date, count(DISTINCT (open, high, low, close, volume)) AS versions
+        FROM norm GROUP BY symbol, date) t
+  GROUP BY symbol),
+raw AS (
+  SELECT symbol, count(*) AS raw_rows,
+         count(*) FILTER (WHERE CAST(received_at AT TIME ZONE 'UTC' AS DATE) > date)
+           AS late_rows,
+         count(*) FILTER (WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL)
+           AS null_price_rows,
+         count(*) FILTER (WHERE isodow(date) > 5) AS weekend_rows
+  FROM norm GROUP BY symbol)
+SELECT raw.symbol, raw_rows, raw_rows - d.n AS repeated_rows, keys, revised_keys, late_rows,
+       null_price_rows, weekend_rows, coalesce(q.quarantined_keys, 0) AS quarantined_keys
+FROM raw JOIN distinct_rows d ON raw.symbol = d.symbol
+JOIN revised v ON raw.symbol = v.symbol
+LEFT JOIN quarantined q ON raw.symbol = q.symbol
+"""

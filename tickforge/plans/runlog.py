@@ -128,3 +128,30 @@ SELECT account_id, run_time, weekday, weekday >= 5 AS weekend, repeat_of_day FRO
   FROM r) t
 WHERE weekday >= 5 OR repeat_of_day
 """
+
+FLATTEN_RUN_LOG_SQL = DISTINCT_RUNS_SQL + """,
+u AS (SELECT account_id, run_time, unnest(range(len(trades))) AS pos, trades
+      FROM r WHERE trades IS NOT NULL)
+SELECT account_id, run_time, CAST(pos AS INTEGER) AS pos, trades[pos + 1].ticker AS ticker,
+       trades[pos + 1].signal AS signal, coalesce(trades[pos + 1].action, '') AS action,
+       CASE WHEN starts_with(coalesce(trades[pos + 1].action, ''), 'BUY') THEN 'BUY'
+            WHEN starts_with(coalesce(trades[pos + 1].action, ''), 'SELL') THEN 'SELL'
+            WHEN starts_with(coalesce(trades[pos + 1].action, ''), 'HOLD') THEN 'HOLD'
+            WHEN starts_with(coalesce(trades[pos + 1].action, ''), 'SKIP') THEN 'SKIP'
+            ELSE 'OTHER' END AS verb,
+       trades[pos + 1].confidence AS confidence, trades[pos + 1].timestamp AS decided_at
+FROM u
+"""
+
+DRAWDOWN_METRICS_SQL = "WITH c AS (" + EQUITY_CURVE_SQL + """),
+d AS (
+  SELECT *, 100 * ((value - max(value) OVER w) / nullif(max(value) OVER w, 0)) AS dd
+  FROM c
+  WINDOW w AS (PARTITION BY account_id ORDER BY seq
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT account_id, count(*) AS runs, max(value) AS peak, min(value) AS trough,
+       100 * ((min(value) - max(value)) / nullif(max(value), 0)) AS range_drawdown_pct,
+       CASE WHEN max(value) <> 0 THEN least(coalesce(min(dd), 0), 0) END AS max_drawdown_pct,
+       min(date) AS first_date, max(date) AS latest_date
+FROM d GROUP BY account_id HAVING count(*) >= 2
+"""
