@@ -92,10 +92,15 @@ def with_ewm_means(df: DataFrame, specs, keys=("symbol",), order="date", index="
     specs = list(specs)
     L = length or block_length([s for _, s, _ in specs])
     blk, pos = "_ewm_blk", "_ewm_pos"
-    df = df.withColumn(blk, F.floor(F.col(index) / L)).withColumn(pos, F.col(index) % L)
+    made = blk not in df.columns
+    if made:
+        df = with_blocks(df, L, index)
     running = (Window.partitionBy(*keys, blk).orderBy(order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    before = series(keys, order).rowsBetween(Window.unboundedPreceding, -1)
+    # Blocks increase with the order column, so (block, order) is the same row order as
+    # `order`: this lookup shares the running sum's sort instead of needing its own.
+    before = (Window.partitionBy(*keys).orderBy(blk, order)
+              .rowsBetween(Window.unboundedPreceding, -1))
     j = F.col(pos)
     for x, span, out in specs:
         r = decay(span)
@@ -119,4 +124,10 @@ def with_ewm_means(df: DataFrame, specs, keys=("symbol",), order="date", index="
             df = df.withColumn(out + "_num", num).withColumn(out + "_den", den)
             num, den = F.col(out + "_num"), F.col(out + "_den")
         df = df.withColumn(out, F.when(den > 0, num / den)).drop("_ewm_ln", "_ewm_ld")
-    return df.drop(blk, pos)
+    return df.drop(blk, pos) if made else df
+
+
+def with_blocks(df: DataFrame, length: int, index: str = "_i") -> DataFrame:
+    """Block number and position inside the block of each row, for `with_ewm_means`."""
+    return (df.withColumn("_ewm_blk", F.floor(F.col(index) / length))
+            .withColumn("_ewm_pos", F.col(index) % length))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tickforge.functions.columns import ratio, rel, weekday
 from tickforge.functions.windows import (
-    block_length, rolling_mean, rolling_std, series, shift, with_ewm_means, with_row_index)
+    block_length, rolling_mean, rolling_std, series, shift, with_blocks, with_ewm_means,
+    with_row_index)
 
 SQRT_252 = math.sqrt(252.0)
 FOUR_LN_2 = 4.0 * math.log(2.0)
@@ -119,6 +120,7 @@ def macd_features(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int =
     """
     df = bars if "_i" in bars.columns else with_row_index(bars)
     length = block_length([fast, slow, signal])
+    df = with_blocks(df, length)
     seeds = None
     if seeded:
         seeds = {o: ("_seed" + o + "_num", "_seed" + o + "_den")
@@ -127,7 +129,7 @@ def macd_features(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int =
                         length=length, seeds=seeds, keep_sums=seeded)
     df = df.withColumn("_macd", F.col("_ema_fast") - F.col("_ema_slow"))
     df = with_ewm_means(df, [("_macd", signal, "_macd_signal")], length=length, seeds=seeds,
-                        keep_sums=seeded)
+                        keep_sums=seeded).drop("_ewm_blk", "_ewm_pos")
     return (df
             .withColumn("macd_norm", ratio("_macd", "close"))
             .withColumn("macd_signal_norm", ratio("_macd_signal", "close"))
@@ -167,8 +169,8 @@ def all_features(bars: DataFrame, label: bool = True, seeded: bool = False) -> D
           .transform(moving_average_features)
           .transform(volatility_features)
           .transform(rsi_feature)
-          .transform(lambda d: macd_features(d, seeded=seeded))
           .transform(volume_features))
     if label:
         df = df.transform(next_day_label)
-    return df
+    # Last, so the exponential means' (block, date) ordering is the final sort of the plan.
+    return df.transform(lambda d: macd_features(d, seeded=seeded))
