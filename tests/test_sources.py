@@ -129,3 +129,22 @@ def test_flatten_run_log(spark):
     out = runlog.flatten_run_log(r).orderBy("pos").collect()
     assert [(x["pos"], x["action"], x["verb"]) for x in out] == [
         (0, "", "OTHER"), (1, "BUYING", "BUY"), (2, "Hold", "OTHER")]
+
+
+def test_run_log_reads_json_array(spark, tmp_folder):
+    path = tmp_folder + "/log.json"
+    with open(path, "w") as f:
+        f.write("""[
+  {"account_id": 7, "run_time": "2026-01-05T09:35:00.250000", "cash": "100000",
+   "portfolio_value": "100000.00", "signals": [{"symbol": "A", "signal": "BUY"}],
+   "trades": [{"timestamp": "2026-01-05T09:35:01", "ticker": "A", "signal": "BUY",
+               "action": "SKIP (order already pending)", "confidence": 0.6149}]},
+  {"account_id": 7, "run_time": "2026-01-06T09:35:00", "cash": null,
+   "portfolio_value": null, "signals": [], "trades": null}
+]""")
+    log = runlog.read_run_log(spark, path, fmt="json")
+    rows = log.orderBy("run_time").collect()
+    assert len(rows) == 2 and rows[0]["run_time"] == dt.datetime(2026, 1, 5, 9, 35, 0, 250000)
+    assert rows[0]["trades"][0]["confidence"] == 0.6149 and rows[1]["trades"] is None
+    flat = runlog.flatten_run_log(log).collect()
+    assert [(r["ticker"], r["verb"]) for r in flat] == [("A", "SKIP")]
