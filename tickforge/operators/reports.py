@@ -135,22 +135,26 @@ def compare_to_benchmark(summary: DataFrame, bench: DataFrame) -> DataFrame:
 
 
 def relative_equity_curve(curve: DataFrame, index: DataFrame) -> DataFrame:
-    """Per run, the account's return since its first run beside the index return."""
+    """Per run, the account's return since its first run beside the index return.
+
+    The first run's date is itself a run date, so one as-of lookup of the distinct run dates
+    serves both the run's and the base close; both come from windows over the account.
+    """
     acct = Window.partitionBy("account_id")
-    runs = (curve.withColumn("_n", F.count(F.lit(1)).over(acct))
-            .filter(F.col("_n") >= 2)
-            .withColumn("_first", F.min_by(F.struct("value", "date"), "seq").over(acct)))
+    by_seq = Window.partitionBy("account_id").orderBy("seq")
     valid = index.filter(F.col("close").isNotNull())
-    dates = runs.select("date").unionByName(runs.select(F.col("_first.date").alias("date")))
-    closes = asof(dates, valid, ["close"], direction="backward").select("date", "close")
-    out = (runs.join(closes, "date", "left")
-           .join(closes.select(F.col("date").alias("_bd"), F.col("close").alias("_bc")),
-                 F.col("_first.date") == F.col("_bd"), "left"))
+    closes = asof(curve.select("date"), valid, ["close"], direction="backward").select(
+        "date", F.col("close").alias("index_close"))
+    runs = (curve.withColumn("_n", F.count(F.lit(1)).over(acct)).filter(F.col("_n") >= 2)
+            .join(closes, "date", "left"))
+    first = F.first(F.struct("value", "index_close")).over(by_seq)
+    out = runs.withColumn("_first", first)
     return out.select(
         "account_id", "run_time",
         (F.lit(100.0) * rel("value", F.col("_first.value"))).alias("account_return_pct"),
-        F.col("close").alias("index_close"),
-        (F.lit(100.0) * rel("close", "_bc")).alias("index_return_pct"))
+        "index_close",
+        (F.lit(100.0) * rel("index_close", F.col("_first.index_close")))
+        .alias("index_return_pct"))
 
 
 def run_gate_audit(runs: DataFrame) -> DataFrame:

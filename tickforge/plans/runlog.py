@@ -155,3 +155,59 @@ SELECT account_id, count(*) AS runs, max(value) AS peak, min(value) AS trough,
        min(date) AS first_date, max(date) AS latest_date
 FROM d GROUP BY account_id HAVING count(*) >= 2
 """
+
+RELATIVE_EQUITY_CURVE_SQL = "WITH c AS (" + EQUITY_CURVE_SQL + """),
+n AS (SELECT account_id, count(*) AS n FROM c GROUP BY account_id),
+ix AS (SELECT date, close FROM index_closes WHERE close IS NOT NULL),
+cc AS (SELECT c.*, ix.close AS index_close FROM c ASOF LEFT JOIN ix ON c.date >= ix.date),
+f AS (SELECT account_id, value AS base_value, index_close AS base_close FROM cc WHERE seq = 1)
+SELECT cc.account_id, cc.run_time,
+       100 * ((cc.value - f.base_value) / nullif(f.base_value, 0)) AS account_return_pct,
+       cc.index_close,
+       100 * ((cc.index_close - f.base_close) / nullif(f.base_close, 0)) AS index_return_pct
+FROM cc JOIN f ON cc.account_id = f.account_id JOIN n ON cc.account_id = n.account_id
+WHERE n.n >= 2
+"""
+
+BENCHMARK_RETURN_SQL = "WITH c AS (" + EQUITY_CURVE_SQL + """),
+s AS (SELECT account_id, min(date) AS start_date FROM c GROUP BY account_id
+      HAVING count(*) >= 2),
+ix AS (SELECT date, close FROM index_closes
+       WHERE close IS NOT NULL AND date < DATE '2027-01-01'),
+st AS (
+  SELECT s.account_id, s.start_date,
+         (SELECT close FROM ix WHERE ix.date >= s.start_date ORDER BY ix.date LIMIT 1)
+           AS start_close,
+         (SELECT close FROM ix WHERE ix.date >= s.start_date ORDER BY ix.date DESC LIMIT 1)
+           AS end_close
+  FROM s)
+SELECT account_id, start_date, start_close, end_close,
+       100 * ((end_close - start_close) / start_close) AS index_return_pct
+FROM st WHERE start_close IS NOT NULL
+"""
+
+
+def _signal_hit_rate_sql():
+    from tickforge.plans.features import CLEAN_BARS_SQL
+    return CLEAN_BARS_SQL + """,
+bars AS (
+  SELECT symbol, date,
+         (close - lag(close) OVER (PARTITION BY symbol ORDER BY date))
+           / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY date), 0) AS ret
+  FROM clean),
+r AS (SELECT DISTINCT ON (account_id, run_time) * FROM bot_runs),
+t AS (SELECT CAST(run_time AS DATE) AS d, unnest(trades) AS t FROM r),
+b AS (SELECT t.ticker AS ticker, d FROM t WHERE t.signal = 'BUY'),
+o AS (
+  SELECT b.ticker,
+         (SELECT ret FROM bars WHERE bars.symbol = b.ticker AND bars.date >= b.d
+          ORDER BY bars.date LIMIT 1) AS ret
+  FROM b)
+SELECT ticker, count(*) AS buy_signals, count(ret) AS evaluated,
+       count(*) FILTER (WHERE ret > 0.002) AS hits,
+       CAST(count(*) FILTER (WHERE ret > 0.002) AS DOUBLE) / nullif(count(ret), 0) AS hit_rate
+FROM o GROUP BY ticker
+"""
+
+
+SIGNAL_HIT_RATE_SQL = _signal_hit_rate_sql()

@@ -47,8 +47,8 @@ def decide(state: dict, signals: DataFrame, run_time: str = RUN_TIME) -> dict:
         "cancels": ops.stale_orders(state["states"], state["watchlists"], signals),
         "decisions": final,
         "intents": ops.order_intents(final),
-        "log": log,
-        "records": ops.run_records(log, ctx, state["account_reads"], run_time),
+        "log": log.select(*ops.LOG_COLUMNS),
+        "records": ops.run_records(log, state["account_reads"], run_time),
     }
 
 
