@@ -72,3 +72,27 @@ def test_recent_closed_orders_rank_and_text(spark):
     assert [r["order_id"] for r in out] == ["o0", "o1"]
     assert out[0]["price_text"] == "10.01" or out[0]["price_text"] == "10.00"
     assert out[1]["price_text"] == "pending" and out[0]["side"] == "BUY"
+
+
+def test_fill_latency_matches_exact_quantiles(spark):
+    import random
+    rnd = random.Random(3)
+    base = dt.datetime(2025, 3, 3, 14, 30, tzinfo=dt.timezone.utc)
+    rows, waits = [], []
+    for i in range(500):
+        w = rnd.randint(1, 3600)
+        status = "filled" if i % 5 else "canceled"
+        if status == "filled":
+            waits.append(w)
+        rows.append((f"o{i}", "A", "buy", status, base, base + dt.timedelta(seconds=w)))
+    states = spark.createDataFrame(rows, "order_id string, symbol string, side string, "
+                                         "status string, submitted_at timestamp, "
+                                         "updated_at timestamp")
+    out = reports.order_fill_latency(states).first()
+    assert (out["orders"], out["filled"], out["fill_rate"]) == (500, 400, 0.8)
+    waits.sort()
+    n = len(waits)
+    for q, got in [(0.5, out["median_fill_seconds"]), (0.95, out["p95_fill_seconds"])]:
+        exact_rank = next(i for i, v in enumerate(waits, 1) if i >= q * n)
+        ranks = [i for i, v in enumerate(waits, 1) if v == got]
+        assert ranks and min(abs(r - exact_rank) for r in ranks) <= 0.01 * n

@@ -211,3 +211,22 @@ def watchlist_coverage(watchlists: DataFrame, clean: DataFrame, live: DataFrame,
         F.coalesce("scoreable", F.lit(False)).alias("scoreable"),
         F.coalesce("has_quote", F.lit(False)).alias("has_quote"),
         "last_bar_date", "duplicate_entry")
+
+
+def order_fill_latency(states: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Execution monitoring per symbol and side: orders, fill rate, and approximate median and
+    95th-percentile seconds from submission to the fill.
+
+    A filled order's final update is its fill time. Quantiles are mergeable sketches, so a
+    heavily traded symbol reduces to one sketch per task before the shuffle.
+    """
+    filled = F.col("status") == "filled"
+    secs = F.when(filled, (F.unix_micros("updated_at") - F.unix_micros("submitted_at"))
+                  / F.lit(1e6))
+    agg = states.withColumn("_secs", secs).groupBy("symbol", "side").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(filled).alias("filled"),
+        F.percentile_approx("_secs", [0.5, 0.95], accuracy).alias("_q"))
+    return agg.select(
+        "symbol", "side", "orders", "filled",
+        (F.col("filled") / F.col("orders")).alias("fill_rate"),
+        F.col("_q")[0].alias("median_fill_seconds"), F.col("_q")[1].alias("p95_fill_seconds"))

@@ -151,3 +151,7 @@ SELECT account_id, symbol, qty, entry_price, current_price, pnl,
        count(*) OVER (PARTITION BY account_id) AS position_count
 FROM p
 """
+
+
+def order_fill_latency(spark: SparkSession, root: str) -> DataFrame:
+    return reports.order_fill_latency(order_states(spark, root))
