@@ -29,23 +29,42 @@ def feature_table(clean: DataFrame, label: bool = True) -> DataFrame:
     return drop_incomplete(feature_rows(clean, label))
 
 
-def null_profile(rows: DataFrame, keys=("symbol",), skip=("symbol", "date")) -> DataFrame:
-    """Missing values per key and column, only where there are some."""
-    cols = [c for c in rows.columns if c not in skip and c not in keys]
-    counts = rows.groupBy(*keys).agg(
+def _profiled(rows: DataFrame, skip=("symbol", "date")):
+    return [c for c in rows.columns if c not in skip]
+
+
+def row_profile(rows: DataFrame) -> DataFrame:
+    """One aggregation per symbol: row count, complete-row count and NULLs of every column.
+
+    Both diagnostics below are projections of this one small table.
+    """
+    cols = _profiled(rows)
+    return rows.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(complete(rows.columns)).alias("_complete"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+
+
+def null_profile_of(profile: DataFrame) -> DataFrame:
+    """Missing values per symbol and column, only where there are some."""
+    cols = [c for c in profile.columns if c not in ("symbol", "_rows", "_complete")]
     stack = "stack({}, {}) as (feature_column, nulls)".format(
         len(cols), ", ".join(f"'{c}', `{c}`" for c in cols))
-    return counts.selectExpr(*keys, stack).filter(F.col("nulls") > 0)
+    return profile.selectExpr("symbol", stack).filter(F.col("nulls") > 0)
+
+
+def cleanup_counts_of(profile: DataFrame) -> DataFrame:
+    """Rows per symbol before and after dropping incomplete rows."""
+    return profile.select("symbol", F.col("_rows").alias("rows_before"),
+                          F.col("_complete").alias("rows_after"),
+                          (F.col("_rows") - F.col("_complete")).alias("dropped"))
+
+
+def null_profile(rows: DataFrame) -> DataFrame:
+    return null_profile_of(row_profile(rows))
 
 
 def cleanup_counts(rows: DataFrame) -> DataFrame:
-    """Rows per symbol before and after dropping incomplete rows, in one aggregation."""
-    done = complete(rows.columns)
-    return rows.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("rows_before"), F.count_if(done).alias("rows_after")).select(
-        "symbol", "rows_before", "rows_after",
-        (F.col("rows_before") - F.col("rows_after")).alias("dropped"))
+    return cleanup_counts_of(row_profile(rows))
 
 
 def time_split(features: DataFrame, fraction: float = 0.8) -> DataFrame:

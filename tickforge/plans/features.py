@@ -90,8 +90,10 @@ def write_feature_table(spark: SparkSession, clean_bars: DataFrame, out: str) ->
     rows_path = out + "/rows"
     dataset.feature_rows(clean_bars).write.mode("overwrite").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
-    dataset.null_profile(rows).write.mode("overwrite").parquet(out + "/null_profile")
-    dataset.cleanup_counts(rows).write.mode("overwrite").parquet(out + "/cleanup_counts")
+    dataset.row_profile(rows).write.mode("overwrite").parquet(out + "/profile")
+    profile = spark.read.parquet(out + "/profile")
+    dataset.null_profile_of(profile).write.mode("overwrite").parquet(out + "/null_profile")
+    dataset.cleanup_counts_of(profile).write.mode("overwrite").parquet(out + "/cleanup_counts")
     (dataset.drop_incomplete(rows).write.mode("overwrite").partitionBy("symbol")
      .parquet(out + "/table"))
     return out + "/table"
