@@ -97,3 +97,24 @@ def test_stale_orders(spark):
     sig = spark.createDataFrame([("A", "BUY"), ("B", "HOLD")], "symbol string, signal string")
     got = sorted(r["order_id"] for r in ops.stale_orders(states, wl, sig).collect())
     assert got == ["o2", "o3"]
+
+
+def test_intents_and_run_record_order(spark):
+    rows = [(1, "B", 1, "BUY", 0.70, False, None, None, None, False, 100.0, 10000.0),
+            (1, "A", 0, "HOLD", 0.5, True, 4, 0.0, 10.0, False, 10.0, 10000.0),
+            (1, "C", 2, "HOLD", 0.5, False, None, None, None, False, 10.0, 10000.0)]
+    d = ops.trade_decisions(ctx(spark, rows))
+    intents = {r["symbol"]: (r["side"], r["qty"], r["reason"]) for r in
+               ops.order_intents(d).collect()}
+    assert intents == {"A": ("sell", 4, "signal"), "B": ("buy", 10, "entry")}
+    reads = spark.createDataFrame([(1, "10000", "12000")],
+                                  "account_id bigint, cash string, portfolio_value string")
+    rec = ops.run_records(ops.decision_log(d), reads, "2027-01-04 09:35:00").first()
+    assert [s["symbol"] for s in rec["signals"]] == ["A", "B", "C"]
+    assert [t["ticker"] for t in rec["trades"]] == ["A", "B", "C"]
+    assert rec["cash"] == "10000" and rec["trades"][0]["action"] == "SELL 4 shares (signal)"
+
+
+def test_weekday_gate():
+    assert ops.weekday_gate("2027-01-04 09:35:00")
+    assert not ops.weekday_gate("2027-01-09 09:35:00")

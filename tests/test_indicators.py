@@ -81,3 +81,15 @@ def test_feature_plan_is_one_exchange_without_python(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_lookback_bounds(spark):
+    df = bars(spark, [1.0] * 10, start=dt.date(2026, 12, 25))
+    got = column(dataset.lookback(df, "2026-12-31", days=3), "date")
+    assert got == [dt.date(2026, 12, 29), dt.date(2026, 12, 30), dt.date(2026, 12, 31)]
+
+
+def test_latest_row_per_symbol(spark):
+    df = bars(spark, [1.0, 2.0, 3.0], "A").unionByName(bars(spark, [5.0], "B"))
+    got = {r["symbol"]: r["close"] for r in dataset.latest_row(df).collect()}
+    assert got == {"A": 3.0, "B": 5.0}

@@ -96,3 +96,16 @@ def test_fill_latency_matches_exact_quantiles(spark):
         exact_rank = next(i for i, v in enumerate(waits, 1) if i >= q * n)
         ranks = [i for i, v in enumerate(waits, 1) if v == got]
         assert ranks and min(abs(r - exact_rank) for r in ranks) <= 0.01 * n
+
+
+def test_watchlist_coverage(spark):
+    wl = spark.createDataFrame([(1, "A", 0), (1, "A", 3), (1, "Z", 1)],
+                               "account_id bigint, symbol string, priority int")
+    clean = spark.createDataFrame([("A", dt.date(2026, 12, 30))], "symbol string, date date")
+    live = spark.createDataFrame([("A",)], "symbol string")
+    quotes = spark.createDataFrame([("Z", 1.0)], "symbol string, price double")
+    got = {r["symbol"]: r for r in reports.watchlist_coverage(wl, clean, live, quotes).collect()}
+    assert (got["A"]["has_bars"], got["A"]["scoreable"], got["A"]["has_quote"],
+            got["A"]["duplicate_entry"]) == (True, True, False, True)
+    assert (got["Z"]["has_bars"], got["Z"]["last_bar_date"], got["Z"]["has_quote"]) == (
+        False, None, True)
