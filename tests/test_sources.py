@@ -148,3 +148,14 @@ def test_run_log_reads_json_array(spark, tmp_folder):
     assert rows[0]["trades"][0]["confidence"] == 0.6149 and rows[1]["trades"] is None
     flat = runlog.flatten_run_log(log).collect()
     assert [(r["ticker"], r["verb"]) for r in flat] == [("A", "SKIP")]
+
+
+def test_bars_csv_round_trip(spark, tmp_folder):
+    rows = [("A", dt.date(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 10),
+            ("B", dt.date(2024, 1, 3), 3.25, 4.0, 2.5, 3.5, None),
+            ("B", dt.date(2024, 1, 4), None, 4.0, 2.5, 1e-7, 5)]
+    df = spark.createDataFrame(rows, "symbol string, date date, open double, high double, "
+                                     "low double, close double, volume bigint")
+    bar_source.write_bars(df, tmp_folder + "/csv", fmt="csv")
+    back = bar_source.read_bars_csv(spark, tmp_folder + "/csv").select(*schemas.BAR_COLUMNS)
+    assert back.count() == 3 and back.exceptAll(df).count() == 0

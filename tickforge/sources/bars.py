@@ -91,12 +91,18 @@ def read_bars_csv(spark: SparkSession, path: str, symbol: str = None) -> DataFra
     """Per-symbol vendor CSVs with a header row (Date, Open, High, Low, Close, Volume).
 
     Columns are matched by name, whatever order the vendor wrote them in, and cast from text.
-    The symbol is the file's base name unless given.
+    The symbol is the given one, else a `symbol` column or partition folder, else the file's
+    base name.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False).csv(path)
            .withColumn("_file", F.col("_metadata.file_name")))
     by_name = {c.lower(): c for c in raw.columns}
-    sym = F.lit(symbol) if symbol else F.regexp_extract("_file", r"^(.*?)(\.[^.]*)?$", 1)
+    if symbol:
+        sym = F.lit(symbol)
+    elif "symbol" in by_name:
+        sym = F.col(by_name["symbol"]).cast("string")
+    else:
+        sym = F.regexp_extract("_file", r"^(.*?)(\.[^.]*)?$", 1)
 
     def pick(name, typ):
         return F.expr(f"try_cast(`{by_name[name]}` AS {typ})") if name in by_name else F.lit(
