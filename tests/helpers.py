@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import types as T
 
 BAR_SCHEMA = "symbol string, date date, open double, high double, low double, close double, volume bigint"
 

@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from tickforge import schemas
 from tickforge.sources import bars as bar_source

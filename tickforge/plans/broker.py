@@ -1,7 +1,6 @@
 """Broker state jobs: accounts, positions, order states and quotes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickforge.operators import reports
 from tickforge.plans.common import dataset_key, table

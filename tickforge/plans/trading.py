@@ -6,7 +6,6 @@ watched symbols with the stored models and runs `decide` on those signals.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickforge.operators import decisions as ops
 from tickforge.operators import reports
