@@ -413,3 +413,34 @@ FROM raw JOIN distinct_rows d ON raw.symbol = d.symbol
 JOIN revised v ON raw.symbol = v.symbol
 LEFT JOIN quarantined q ON raw.symbol = q.symbol
 """
+
+
+def _ewm_sql(values: str, span: int) -> str:
+    """Weight-normalised exponential mean of a window list, newest value last."""
+    r = f"(1 - CAST(2 AS DOUBLE) / {span + 1})"
+    num = (f"list_sum(list_transform({values}, lambda v, k: CASE WHEN v IS NULL THEN 0 "
+           f"ELSE v * pow({r}, len({values}) - k) END))")
+    den = (f"list_sum(list_transform({values}, lambda v, k: CASE WHEN v IS NULL THEN 0 "
+           f"ELSE pow({r}, len({values}) - k) END))")
+    return f"({num} / nullif({den}, 0))"
+
+
+# 600 rows: the slowest weight, span 26, has decayed below e^-46 beyond them.
+MACD_FEATURES_SQL = CLEAN_BARS_SQL + f""",
+c AS (
+  SELECT symbol, date, close,
+         list(close) OVER (PARTITION BY symbol ORDER BY date
+                           ROWS BETWEEN 599 PRECEDING AND CURRENT ROW) AS xs
+  FROM clean),
+e AS (SELECT symbol, date, close, {_ewm_sql("xs", 12)} - {_ewm_sql("xs", 26)} AS macd FROM c),
+s AS (
+  SELECT symbol, date, close, macd,
+         list(macd) OVER (PARTITION BY symbol ORDER BY date
+                          ROWS BETWEEN 599 PRECEDING AND CURRENT ROW) AS ms
+  FROM e),
+g AS (SELECT symbol, date, close, macd, {_ewm_sql("ms", 9)} AS signal FROM s)
+SELECT symbol, date, macd / nullif(close, 0) AS macd_norm,
+       signal / nullif(close, 0) AS macd_signal_norm,
+       (macd - signal) / nullif(close, 0) AS macd_hist_norm
+FROM g
+"""
