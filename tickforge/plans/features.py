@@ -444,3 +444,39 @@ SELECT symbol, date, macd / nullif(close, 0) AS macd_norm,
        (macd - signal) / nullif(close, 0) AS macd_hist_norm
 FROM g
 """
+
+FEATURE_ROWS_SQL = f"""
+SELECT b.symbol, b.date, b.open, b.high, b.low, b.close, b.volume,
+       p.return_cc, p.return_oc, p.overnight_gap, p.upside, p.downside,
+       m.ma_10, m.ma_50, m.price_vs_ma10, m.price_vs_ma50, m.ma_diff, m.ma_10_slope,
+       m.ma_50_slope, v.volatility_10, v.volatility_50, v.vol_ratio, v.volatility_annual,
+       v.parkinson_vol, v.vol_change, p.intraday_range, p.close_position, r.rsi,
+       x.macd_norm, x.macd_signal_norm, x.macd_hist_norm, u.volume_ma_10, u.volume_ma_50,
+       u.volume_ratio, u.volume_trend, u.price_volume, p.day_of_week, l.target
+FROM ({INGEST_DAILY_BARS_SQL}) b
+JOIN ({PRICE_RETURN_FEATURES_SQL}) p USING (symbol, date)
+JOIN ({MOVING_AVERAGE_FEATURES_SQL}) m USING (symbol, date)
+JOIN ({VOLATILITY_FEATURES_SQL}) v USING (symbol, date)
+JOIN ({RSI_FEATURE_SQL}) r USING (symbol, date)
+JOIN ({MACD_FEATURES_SQL}) x USING (symbol, date)
+JOIN ({VOLUME_FEATURES_SQL}) u USING (symbol, date)
+JOIN ({NEXT_DAY_LABEL_SQL}) l USING (symbol, date)
+"""
+
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in schemas.FEATURE_TABLE_COLUMNS)
+
+BUILD_FEATURE_TABLE_SQL = f"SELECT * FROM ({FEATURE_ROWS_SQL}) f WHERE {_COMPLETE}"
+
+CLEANUP_COUNTS_SQL = f"""
+SELECT symbol, count(*) AS rows_before, count(*) FILTER (WHERE {_COMPLETE}) AS rows_after,
+       count(*) - count(*) FILTER (WHERE {_COMPLETE}) AS dropped
+FROM ({FEATURE_ROWS_SQL}) f GROUP BY symbol
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT symbol, date, CAST(rn AS INTEGER) AS row_number,
+       CASE WHEN rn <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split
+FROM (SELECT symbol, date, row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn,
+             count(*) OVER (PARTITION BY symbol) AS n
+      FROM ({BUILD_FEATURE_TABLE_SQL}) t) s
+"""
