@@ -480,3 +480,24 @@ FROM (SELECT symbol, date, row_number() OVER (PARTITION BY symbol ORDER BY date)
              count(*) OVER (PARTITION BY symbol) AS n
       FROM ({BUILD_FEATURE_TABLE_SQL}) t) s
 """
+
+_PROFILED = [c for c in schemas.FEATURE_TABLE_COLUMNS if c not in ("symbol", "date")]
+
+FEATURE_NULL_PROFILE_SQL = f"""
+SELECT symbol, feature_column, nulls FROM (
+  UNPIVOT (SELECT symbol, {", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}"
+                                      for c in _PROFILED)}
+           FROM ({FEATURE_ROWS_SQL}) f GROUP BY symbol)
+  ON {", ".join(_PROFILED)} INTO NAME feature_column VALUE nulls) u
+WHERE nulls > 0
+"""
+
+_CLEAN_END = "    AND NOT coalesce(high < low, false))"
+_LIVE_ROWS_SQL = FEATURE_ROWS_SQL.replace(
+    _CLEAN_END, "    AND NOT coalesce(high < low, false)\n"
+                "    AND date > DATE '2026-12-31' - INTERVAL 120 DAY"
+                " AND date <= DATE '2026-12-31')")
+_LIVE_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in schemas.LIVE_FEATURE_COLUMNS)
+
+LIVE_FEATURES_SQL = (f"SELECT {', '.join(schemas.LIVE_FEATURE_COLUMNS)} "
+                     f"FROM ({_LIVE_ROWS_SQL}) f WHERE {_LIVE_COMPLETE}")
