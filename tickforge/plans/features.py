@@ -501,3 +501,45 @@ _LIVE_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in schemas.LIVE_FEATURE_C
 
 LIVE_FEATURES_SQL = (f"SELECT {', '.join(schemas.LIVE_FEATURE_COLUMNS)} "
                      f"FROM ({_LIVE_ROWS_SQL}) f WHERE {_LIVE_COMPLETE}")
+
+LATEST_SCOREABLE_BAR_SQL = f"""
+WITH last AS (SELECT symbol, max(date) AS last_bar_date FROM ({INGEST_DAILY_BARS_SQL}) b
+              WHERE date <= DATE '2026-12-31' GROUP BY symbol),
+scored AS (SELECT symbol, max(date) AS scored_date FROM ({LIVE_FEATURES_SQL}) l
+           GROUP BY symbol)
+SELECT last.symbol, last_bar_date, scored_date,
+       scored_date IS NULL OR scored_date < last_bar_date AS stale
+FROM last LEFT JOIN scored ON last.symbol = scored.symbol
+"""
+
+MACD_RESTART_GAP_SQL = f"""
+WITH live AS (
+  SELECT symbol, date, macd_norm FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rn
+    FROM ({LIVE_FEATURES_SQL}) l) t
+  WHERE rn = 1),
+history AS ({MACD_FEATURES_SQL})
+SELECT live.symbol, live.date, live.macd_norm AS live_macd_norm,
+       history.macd_norm AS full_macd_norm, live.macd_norm - history.macd_norm AS gap
+FROM live LEFT JOIN history ON live.symbol = history.symbol AND live.date = history.date
+"""
+
+
+def _watchlist_coverage_sql():
+    from tickforge.plans.broker import LATEST_QUOTES_SQL
+    return f"""
+WITH w AS (SELECT account_id, symbol, count(*) > 1 AS duplicate_entry FROM watchlists
+           GROUP BY account_id, symbol),
+b AS (SELECT symbol, max(date) AS last_bar_date FROM ({INGEST_DAILY_BARS_SQL}) c
+      GROUP BY symbol),
+l AS (SELECT DISTINCT symbol FROM ({LIVE_FEATURES_SQL}) f),
+q AS (SELECT DISTINCT symbol FROM ({LATEST_QUOTES_SQL}) p)
+SELECT w.account_id, w.symbol, b.last_bar_date IS NOT NULL AS has_bars,
+       l.symbol IS NOT NULL AS scoreable, q.symbol IS NOT NULL AS has_quote, b.last_bar_date,
+       w.duplicate_entry
+FROM w LEFT JOIN b ON w.symbol = b.symbol LEFT JOIN l ON w.symbol = l.symbol
+LEFT JOIN q ON w.symbol = q.symbol
+"""
+
+
+WATCHLIST_COVERAGE_SQL = _watchlist_coverage_sql()

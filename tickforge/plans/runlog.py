@@ -211,3 +211,18 @@ FROM o GROUP BY ticker
 
 
 SIGNAL_HIT_RATE_SQL = _signal_hit_rate_sql()
+
+
+def _benchmark_comparison_sql():
+    from tickforge.plans.broker import ACCOUNT_SUMMARY_SQL
+    return f"""
+WITH a AS ({ACCOUNT_SUMMARY_SQL}), b AS ({BENCHMARK_RETURN_SQL})
+SELECT a.account_id, a.total_return_pct, b.index_return_pct,
+       a.total_return_pct > b.index_return_pct AS beating,
+       CASE WHEN a.total_return_pct > b.index_return_pct THEN 'BEATING'
+            ELSE 'UNDERPERFORMING' END AS verdict
+FROM a JOIN b ON a.account_id = b.account_id WHERE a.total_return_pct IS NOT NULL
+"""
+
+
+BENCHMARK_COMPARISON_SQL = _benchmark_comparison_sql()
