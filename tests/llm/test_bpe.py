@@ -45,7 +45,7 @@ def test_round_trip_of_odd_rows(spark, rank_file):
     docs = spark.createDataFrame(rows, "doc_id long, text string").union(
         spark.sql("select 7L, cast(X'61FFC3' as string)"))
     codec = bpe.BytePairCodec(spark, rank_file)
-    out = docs.withColumn("ids", codec.encode("text")).withColumn("back", codec.decode("ids"))
+    out = codec.decode(codec.encode(docs), bytes_col="back")
     same = F.col("back") == F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     assert out.filter(same).count() == 6
     assert out.limit(0).count() == 0
@@ -54,5 +54,5 @@ def test_round_trip_of_odd_rows(spark, rank_file):
 def test_round_trip_of_documents(spark, data_dir, rank_file):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     codec = bpe.BytePairCodec(spark, rank_file)
-    out = docs.withColumn("ids", codec.encode("text")).withColumn("back", codec.decode("ids"))
+    out = codec.decode(codec.encode(docs), bytes_col="back")
     assert out.filter(F.col("back").cast("string") != F.col("text")).count() == 0

@@ -9,19 +9,21 @@ follow another exactly if merging the two alone leaves them as they are.
 
 import base64
 import codecs
+import gc
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
 # How the published byte-level vocabularies cut a text into words; merges never cross a cut.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KEPT_WORDS = 200_000
-KEPT_STATES = 300_000
+KEPT_WORDS = 150_000
+KEPT_STATES = 200_000
 DECODE_TOKENS = 8192
+ROWS_AT_ONCE = 256
 NEVER = float("inf")
 
 
@@ -32,43 +34,43 @@ class State(dict):
     that token may follow the last emitted one; else the move is under the byte's complement.
     """
 
-    __slots__ = ("machine", "pending", "ends")
+    __slots__ = ("machine", "pending", "ends", "paths", "starts")
 
-    def __init__(self, machine, pending: bytes, ends: tuple):
-        """ends: for each pending byte the token that ends there, None where no word goes on."""
+    def __init__(self, machine, pending=b"", ends=(), paths=(1,), starts=(0,)):
+        """ends: the token that ends at each pending byte. paths: for each position the positions
+        between the tokens up to it, as bits. starts: positions where an unfinished token may
+        start. Entries that no unfinished token builds on are None and 0."""
         self.machine, self.pending, self.ends = machine, pending, ends
-
-    def cuts(self, at: int) -> list[int]:
-        """Positions between the tokens of the pending bytes up to a position, last first."""
-        found = [at]
-        while at:
-            at -= len(self.machine.token_bytes[self.ends[at - 1]])
-            found.append(at)
-        return found
+        self.paths, self.starts = paths, starts
 
     def tokens(self, at: int) -> tuple[int, ...]:
         """Tokens of the pending bytes up to a position."""
-        return tuple(self.ends[cut - 1] for cut in reversed(self.cuts(at)[:-1]))
+        cuts = self.paths[at]
+        return tuple([t for i, t in enumerate(self.ends, 1) if cuts >> i & 1])
 
     def __missing__(self, key: int):
-        m, ends = self.machine, self.ends
-        pending = self.pending + bytes((key if key >= 0 else ~key,))
-        whole = m.ranks.get(pending)
-        token = whole if key >= 0 else None
-        if token is None:
-            token = next(t for s in range(1, len(pending)) if ends[s - 1] is not None
-                         and (t := m.ranks.get(pending[s:])) is not None
-                         and m.may_follow(ends[s - 1], t))
-        grown, agreed = State(m, pending, (*ends, token)), 0
-        paths = [set(grown.cuts(len(pending)))]  # one for each place where a later token can start
-        for s in range(1, len(pending)):
-            if ends[s - 1] is not None and pending[s:] in m.prefixes:
-                paths.append(set(grown.cuts(s)))
-        if pending not in m.prefixes:  # no longer token can take all of it
-            agreed = max(set.intersection(*paths))
-        used = set().union(*paths)
-        grown.ends = tuple(t if i in used else None for i, t in enumerate(grown.ends, 1))
-        self[key] = move = whole, grown.tokens(agreed), m.state(grown, agreed)
+        m, pending = self.machine, self.pending + bytes((key if key >= 0 else ~key,))
+        token, start, size = None, 0, len(pending)
+        for start in self.starts:
+            token = m.ranks.get(pending[start:])
+            if token is not None and (m.may_follow(self.ends[start - 1], token) if start
+                                      else key >= 0):
+                break
+        starts = [s for s in self.starts if pending[s:] in m.prefixes] + [size]
+        paths = *self.paths, self.paths[start] | 1 << size
+        common = used = paths[size]
+        for s in starts:
+            common, used = common & paths[s], used | paths[s]
+        agreed = common.bit_length() - 1
+        grown = State(m, pending, (*self.ends, token), paths)
+        used = [used >> i & 1 for i in range(agreed, size + 1)]
+        rest = (pending[agreed:], tuple([t if u else None for t, u in zip(grown.ends[agreed:],
+                                                                          used[1:])]))
+        if (following := m.states.get(rest)) is None:
+            following = m.states[rest] = State(
+                m, *rest, tuple([p >> agreed if u else 0 for p, u in zip(paths[agreed:], used)]),
+                tuple([s - agreed for s in starts]))
+        self[key] = move = m.ranks.get(pending), grown.tokens(agreed), following
         return move
 
 
@@ -78,11 +80,14 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.token_bytes = ranks, {i: b for b, i in ranks.items()}
         self.prefixes = {b[:n] for b in ranks for n in range(len(b) + 1)}
-        self.edges, self.pairs, self.words = {}, {}, {}
+        self.edges, self.pairs, self.words, self.older = {}, {}, {}, {}
         self.restart()
 
     def restart(self) -> None:
-        self.states, self.start = {}, State(self, b"", ())
+        """Forget all states. They refer to each other in circles, so they are collected here."""
+        self.start = State(self)
+        self.states = {(b"", ()): self.start}
+        gc.collect()
 
     def edge_pieces(self, token: int) -> tuple[list, list]:
         """First and last piece of a token while it is merged, each with the rank that ends it."""
@@ -124,33 +129,35 @@ class Transducer:
             else:
                 j += 1
 
-    def state(self, grown: State, at: int) -> State:
-        """The state after emitting everything up to a cut; equal states are one object."""
-        pending, ends = grown.pending[at:], grown.ends[at:]
-        if not pending:
-            return self.start
-        return self.states.setdefault((pending, ends), State(self, pending, ends))
-
     def encode_word(self, word: bytes) -> tuple[int, ...]:
         if word in self.ranks:
             return (self.ranks[word],)
         if len(self.states) >= KEPT_STATES:
             self.restart()
-        ids, state = (), self.start
+        ids, state, last, pairs = [], self.start, None, self.pairs
         for byte in word:
             whole, out, following = state[byte]
-            if whole is not None and ids and not self.may_follow(ids[-1], whole):
-                _, out, following = state[~byte]
-            ids, state = ids + out, following
-        return ids + state.tokens(len(state.pending))
+            if whole is not None and last is not None:
+                if (apart := pairs.get(last << 32 | whole)) is None:
+                    apart = self.may_follow(last, whole)
+                if not apart:
+                    _, out, following = state[~byte]
+            if out:
+                ids += out
+                last = out[-1]
+            state = following
+        return (*ids, *state.tokens(len(state.pending)))
 
     def encode(self, text: str, split) -> list[int]:
         ids, words = [], self.words
         for word in split.findall(text):
             if (known := words.get(word)) is None:
-                if len(words) >= KEPT_WORDS:
-                    words.clear()
-                known = words[word] = self.encode_word(word.encode("utf-8", "surrogateescape"))
+                if (known := self.older.get(word)) is None:
+                    known = self.encode_word(word.encode("utf-8", "surrogateescape"))
+                if len(words) >= KEPT_WORDS:  # words used since the last time stay at hand
+                    self.older, words = words, {}
+                    self.words = words
+                words[word] = known
             ids += known
         return ids
 
@@ -185,33 +192,52 @@ def decode_stream(ids: list[int], tokens: list[bytes]) -> str:
 
 
 class BytePairCodec:
-    """Column functions for one vocabulary. The rank file is read once, on the driver."""
+    """Adds token ids to documents, or texts to token ids. The driver reads the rank file once."""
 
     def __init__(self, spark: SparkSession, rank_file: str, split_pattern: str = SPLIT_PATTERN):
         with open(rank_file, "rb") as f:
             self.lines = spark.sparkContext.broadcast(f.read())
         self.split_pattern = split_pattern
 
-    def encode(self, text: str) -> Column:
-        """array<int> of token ids of a text column; NULL and empty texts give an empty array."""
+    def encode(self, docs: DataFrame, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+        """`docs` with an array<int> of each text's token ids, in place of any column of that name.
+
+        NULL and empty texts give an empty array.
+        """
         lines, pattern = self.lines, self.split_pattern
 
-        @F.pandas_udf("array<int>")
-        def encoded(texts: pd.Series) -> pd.Series:
+        def encoded(texts: pa.Array) -> pa.Array:
             machine, split = transducer(lines.value), regex.compile(pattern)
-            return pd.Series([np.array(machine.encode(t.decode("utf-8", "surrogateescape"), split),
-                                       np.int32) for t in texts])
+            rows = [np.array(machine.encode((t or b"").decode("utf-8", "surrogateescape"), split),
+                             np.int32) for t in texts.cast(pa.binary()).to_pylist()]
+            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
 
-        return encoded(F.coalesce(F.col(text).cast("binary"), F.lit(b"")))
+        return _with_column(docs, text_col, ids_col, ArrayType(IntegerType()), encoded)
 
-    def decode(self, ids: str) -> Column:
-        """UTF-8 bytes of an array<int> column of token ids; NULL gives no bytes."""
+    def decode(self, docs: DataFrame, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
+        """`docs` with the UTF-8 bytes of each array<int> of token ids; NULL gives no bytes."""
         lines = self.lines
 
-        @F.pandas_udf("binary")
-        def decoded(rows: pd.Series) -> pd.Series:
+        def decoded(rows: pa.Array) -> pa.Array:
             tokens = vocabulary(lines.value)
-            return pd.Series([decode_stream(r.tolist(), tokens).encode("utf-8", "surrogateescape")
-                              for r in rows])
+            return pa.array([decode_stream(r or [], tokens).encode("utf-8", "surrogateescape")
+                             for r in rows.to_pylist()], pa.binary())
+
+        return _with_column(docs, ids_col, bytes_col, BinaryType(), decoded)
+
+
+def _with_column(df: DataFrame, source: str, target: str, kind: DataType, work) -> DataFrame:
+    """Add a column worked out a few rows at a time, so long texts don't pile up in a worker."""
+    kept = [f for f in df.schema.fields if f.name != target]
+    schema = StructType([*kept, StructField(target, kind)])
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(f.name) for f in kept), work(part.column(source))],
+                    names=schema.names)
 
-        return decoded(F.coalesce(F.col(ids), F.array().cast("array<int>")))
+    return df.mapInArrow(run, schema)

@@ -24,9 +24,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded as byte-level BPE tokens and decoded again, as counts and digests."""
     codec = bpe.BytePairCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    docs = _table(spark, root, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    joined = F.array_join(F.col("ids").cast("array<string>"), " ")
+    docs = codec.decode(codec.encode(_table(spark, root, "documents").select("doc_id", "text"))
+                        .drop("text"))
     return docs.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(joined, 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"))
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
