@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import bpe, simhash
+from tickforge.llm import bpe, exactdedup, linededup, quality, simhash, toxicity
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -30,3 +30,45 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _fold(folds: int):
+    """A document's fold, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _scored(docs: DataFrame, held_out, score, threshold: float) -> DataFrame:
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Trained on the labelled toxic rows, with their share of all labelled rows as the prior."""
+    prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+    return toxicity.train(docs, labels.filter("toxic = 1"), prior)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; a third of the ids never contributes labels."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = toxicity_model(docs.filter(_fold(3) != 1), labels.filter(_fold(3) != 1))
+    return _scored(docs, _fold(3) == 1, model.score(), 0.7)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a fifth of the ids never contributes labels."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = quality.train(docs, labels.filter(_fold(5) != 0))
+    return _scored(docs, _fold(5) == 0, model.score(), 0.3)
+
+
+def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the copy that stays, its group's size and its text's digest."""
+    docs = _table(spark, root, "documents")
+    digests = docs.select("doc_id", F.sha2(exactdedup.normalised(), 256).alias("text_sha256"))
+    return exactdedup.exact_duplicates(docs).join(digests, "doc_id")
+
+
+def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that recur across documents, and how many were dropped."""
+    return linededup.drop_recurring_lines(_table(spark, root, "documents"))
