@@ -16,14 +16,15 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType
+
+from tickforge.llm.common import map_column
 
 # How the published byte-level vocabularies cut a text into words; merges never cross a cut.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 KEPT_WORDS = 150_000
 KEPT_STATES = 200_000
 DECODE_TOKENS = 8192
-ROWS_AT_ONCE = 256
 NEVER = float("inf")
 
 
@@ -213,7 +214,7 @@ class BytePairCodec:
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
 
-        return _with_column(docs, text_col, ids_col, ArrayType(IntegerType()), encoded)
+        return map_column(docs, text_col, ids_col, ArrayType(IntegerType()), encoded)
 
     def decode(self, docs: DataFrame, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
         """`docs` with the UTF-8 bytes of each array<int> of token ids; NULL gives no bytes."""
@@ -224,20 +225,4 @@ class BytePairCodec:
             return pa.array([decode_stream(r or [], tokens).encode("utf-8", "surrogateescape")
                              for r in rows.to_pylist()], pa.binary())
 
-        return _with_column(docs, ids_col, bytes_col, BinaryType(), decoded)
-
-
-def _with_column(df: DataFrame, source: str, target: str, kind: DataType, work) -> DataFrame:
-    """Add a column worked out a few rows at a time, so long texts don't pile up in a worker."""
-    kept = [f for f in df.schema.fields if f.name != target]
-    schema = StructType([*kept, StructField(target, kind)])
-
-    def run(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(f.name) for f in kept), work(part.column(source))],
-                    names=schema.names)
-
-    return df.mapInArrow(run, schema)
+        return map_column(docs, ids_col, bytes_col, BinaryType(), decoded)

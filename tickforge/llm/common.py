@@ -1,10 +1,16 @@
 """Shared steps of the corpus operators: stored intermediate tables and connected components."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tickforge.session import scratch_path
 
+ROWS_AT_ONCE = 256
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the session's shared work folder and read it back.
@@ -51,3 +57,22 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
                               F.struct(v.alias("x"), F.col("low").alias("y")))).alias("e"))
         small = small.select(F.col("e.x").alias("u"), F.col("e.y").alias("v"))
         edges = stored(small.filter(u != v).distinct(), "small-star")
+
+
+def map_column(df: DataFrame, source: str, target: str, kind: DataType, work: Callable) -> DataFrame:
+    """`df` with a column that `work` makes from the Arrow array of another, replacing its namesake.
+
+    It sees a few rows at a time, so long texts don't pile up in a worker.
+    """
+    kept = [f for f in df.schema.fields if f.name != target]
+    schema = StructType([*kept, StructField(target, kind)])
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(f.name) for f in kept), work(part.column(source))],
+                    names=schema.names)
+
+    return df.mapInArrow(run, schema)

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import bpe, exactdedup, linededup, quality, simhash, toxicity
+from tickforge.llm import bpe, decontaminate, exactdedup, linededup, quality, simhash, toxicity
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -72,3 +72,14 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that recur across documents, and how many were dropped."""
     return linededup.drop_recurring_lines(_table(spark, root, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which items those are."""
+    found = decontaminate.contamination(_table(spark, root, "documents"),
+                                        _table(spark, root, "benchmark"))
+    names = F.array_sort(F.col("items").cast("array<string>"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        decontaminate.is_contaminated().alias("contaminated"))
