@@ -5,7 +5,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import bpe, decontaminate, exactdedup, linededup, quality, simhash, toxicity
+from tickforge.llm import (
+    bpe, decontaminate, exactdedup, licenses, linededup, quality, secrets, simhash, toxicity, warc,
+)
+from tickforge.session import scratch_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -83,3 +86,37 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         decontaminate.is_contaminated().alias("contaminated"))
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's secrets: matches of the rules by kind, and all spans with the models'."""
+    found = secrets.find_secrets(_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(
+        f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed("base"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to a content-addressed WARC archive and read back from it."""
+    folder = scratch_path(spark, "warc")
+    warc.write_archive(_table(spark, root, "pages"), folder)
+    kind = warc.header_field("WARC-Type")
+    return warc.read_archive(spark, folder).select(
+        warc.record_reference("WARC-Record-ID").cast("long").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"), kind.alias("record_type"),
+        warc.record_reference("WARC-Refers-To").cast("long").alias("refers_to"))
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The licence of every document: its own notice's, or that of its source's licence files.
+
+    A document's folder is its language within its source.
+    """
+    docs = _table(spark, root, "documents")
+    path = F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))
+    return licenses.licences(docs.withColumn("path", path), "doc_id")
