@@ -20,15 +20,15 @@ def template_lines(docs: DataFrame, id_col: str, text_col: str, min_docs: int, m
     """(id, line, template, documents, first_id) for every line of a template in `min_docs` texts."""
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n"))
                         .alias("line", "value"))
-    lines = lines.withColumn("value", F.trim(F.regexp_replace("value", r"\s+", " ")))
-    lines = lines.withColumn("value", F.regexp_replace("value", WITH_DIGIT, VARIABLE))
+    lines = lines.withColumn("value", F.trim("value"))
     spaces = F.length("value") - F.length(F.replace("value", F.lit(" "), F.lit("")))
-    head = F.substring_index("value", " ", leading)
+    head = F.regexp_replace(F.substring_index("value", " ", leading), WITH_DIGIT, VARIABLE)
     lines = lines.filter(spaces >= min_tokens - 1).withColumn("leaf", F.xxhash64(spaces, head))
 
     leaves = lines.select("leaf", "id").distinct().groupBy("leaf").count()
     busy = stored(leaves.filter(F.col("count") >= min_docs).select("leaf"), "busy-leaves")
-    lines = stored(lines.join(busy, "leaf", "left_semi"), "leaf-lines")
+    lines = stored(lines.join(busy, "leaf", "left_semi").withColumn(
+        "value", F.regexp_replace("value", WITH_DIGIT, VARIABLE)), "leaf-lines")
 
     texts = lines.groupBy("leaf", "value").agg(F.count("*").alias("n"))
     tokens = texts.select("leaf", "n", F.posexplode(F.split("value", " ")).alias("at", "token"))
