@@ -10,6 +10,7 @@ follow another exactly if merging the two alone leaves them as they are.
 import base64
 import codecs
 import gc
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -22,10 +23,13 @@ from tickforge.llm.common import map_column
 
 # How the published byte-level vocabularies cut a text into words; merges never cross a cut.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KEPT_WORDS = 150_000
-KEPT_STATES = 200_000
+# The same cuts for ASCII texts, which the standard library's engine makes faster.
+ASCII_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
+KEPT_WORDS = 100_000
+KEPT_STATES = 300_000
 DECODE_TOKENS = 8192
 NEVER = float("inf")
+ASCII_SPLIT = re.compile(ASCII_PATTERN, re.ASCII)
 
 
 class State(dict):
@@ -151,6 +155,8 @@ class Transducer:
 
     def encode(self, text: str, split) -> list[int]:
         ids, words = [], self.words
+        if split.pattern == SPLIT_PATTERN and text.isascii():
+            split = ASCII_SPLIT
         for word in split.findall(text):
             if (known := words.get(word)) is None:
                 if (known := self.older.get(word)) is None:
