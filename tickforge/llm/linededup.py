@@ -21,7 +21,7 @@ def template_lines(docs: DataFrame, id_col: str, text_col: str, min_docs: int, m
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n"))
                         .alias("line", "value"))
     lines = lines.withColumn("value", F.trim("value"))
-    spaces = F.length("value") - F.length(F.replace("value", F.lit(" "), F.lit("")))
+    spaces = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(" "), F.lit("")))
     head = F.regexp_replace(F.substring_index("value", " ", leading), WITH_DIGIT, VARIABLE)
     lines = lines.filter(spaces >= min_tokens - 1).withColumn("leaf", F.xxhash64(spaces, head))
 
