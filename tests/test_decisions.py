@@ -1,5 +1,7 @@
 from pyspark.sql import functions as F
 
+from tickforge.plans import trading
+from tickforge.plans.common import dataset_key
 from tickforge.operators import decisions as ops
 
 CTX = ("account_id bigint, symbol string, priority int, signal string, confidence double, "
@@ -118,3 +120,18 @@ def test_intents_and_run_record_order(spark):
 def test_weekday_gate():
     assert ops.weekday_gate("2027-01-04 09:35:00")
     assert not ops.weekday_gate("2027-01-09 09:35:00")
+
+
+def test_accounts_with_unscored_holdings_do_not_trade(spark):
+    watch = spark.createDataFrame([(1, "A"), (1, "B"), (2, "B"), (3, "C"), (3, "C")],
+                                  "account_id long, symbol string")
+    held = spark.createDataFrame([(1, "A"), (1, "B"), (2, "C")], "account_id long, symbol string")
+    got = trading.clearance(watch, held, spark.createDataFrame([("A",)], "symbol string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 2, ["B"], False), (2, 0, [], True),
+                                                 (3, 0, [], True)]
+
+
+def test_dataset_key_of_an_address_ignores_the_working_folder(monkeypatch):
+    first = dataset_key("store://tables/x/")
+    monkeypatch.chdir("/tmp")
+    assert dataset_key("store://tables/x") == first

@@ -67,3 +67,13 @@ def test_ewm_keys_do_not_mix(spark):
     df = with_row_index(a.unionByName(b))
     out = with_ewm_means(df, [("x", 3, "e")]).filter(F.col("symbol") == "A").orderBy("date")
     assert [round(r["e"], 6) for r in out.collect()] == [1.0, 1.666667, 2.428571]
+
+
+def test_exponential_mean_survives_a_gap_longer_than_a_block(spark):
+    values = [1.0, 2.0, 4.0] + [None] * 150 + [8.0, 16.0]
+    df = spark.createDataFrame([("A", i, v) for i, v in enumerate(values)], "symbol string, date int, x double")
+    out = with_ewm_means(with_row_index(df), [("x", 3, "m")]).orderBy("date").collect()
+    num = den = 0.0
+    for r in out:
+        num, den = num / 2 + (r.x or 0.0), den / 2 + (r.x is not None)
+        assert abs(r.m - num / den) < 1e-9

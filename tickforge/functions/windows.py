@@ -80,8 +80,8 @@ def with_ewm_means(df: DataFrame, specs, keys=("symbol",), order="date", index="
     result is NULL only before the first non-null input.
 
     The infinite recursion is cut into blocks of `length` rows. Inside a block a running sum of
-    x * r^-j, scaled back by r^j, gives the block-local sums; the previous block's final sums,
-    aged by r^(j+1), carry the rest of history (older blocks weigh less than e^-40). This is one
+    x * r^-j, scaled back by r^j, gives the block-local sums; the final sums of the last block with
+    an input, aged by their distance, carry the rest of history (older blocks weigh less than e^-40). This is one
     running-sum window partitioned by (key, block) and one carry lookup, all linear in rows and
     planned on the key's existing partitioning. `index` must hold the 0-based row position.
 
@@ -110,16 +110,19 @@ def with_ewm_means(df: DataFrame, specs, keys=("symbol",), order="date", index="
         local_num = F.pow(F.lit(r), j) * F.sum(num_term).over(running)
         local_den = F.pow(F.lit(r), j) * F.sum(den_term).over(running)
         df = df.withColumn("_ewm_ln", local_num).withColumn("_ewm_ld", local_den)
-        end_of_block = j == (L - 1)
-        carry_num = F.last(F.when(end_of_block, F.col("_ewm_ln")), ignorenulls=True).over(before)
-        carry_den = F.last(F.when(end_of_block, F.col("_ewm_ld")), ignorenulls=True).over(before)
-        age = F.pow(F.lit(r), j + 1)
+        # The last block with an input carries history, however many empty ones lie between.
+        full = (j == (L - 1)) & (F.col("_ewm_ld") > 0)
+        carry_num, carry_den, carry_at = (
+            F.last(F.when(full, F.col(c)), ignorenulls=True).over(before)
+            for c in ("_ewm_ln", "_ewm_ld", index))
+        age = F.pow(F.lit(r), F.col(index) - carry_at)
         if seeds and out in seeds:
             first_block = F.col(blk) == 0
             carry_num = F.when(first_block, F.col(seeds[out][0])).otherwise(carry_num)
             carry_den = F.when(first_block, F.col(seeds[out][1])).otherwise(carry_den)
-        num = F.col("_ewm_ln") + F.coalesce(carry_num, F.lit(0.0)) * age
-        den = F.col("_ewm_ld") + F.coalesce(carry_den, F.lit(0.0)) * age
+            age = F.when(first_block, F.pow(F.lit(r), j + 1)).otherwise(age)
+        num = F.col("_ewm_ln") + F.coalesce(carry_num * age, F.lit(0.0))
+        den = F.col("_ewm_ld") + F.coalesce(carry_den * age, F.lit(0.0))
         if keep_sums:
             df = df.withColumn(out + "_num", num).withColumn(out + "_den", den)
             num, den = F.col(out + "_num"), F.col(out + "_den")

@@ -14,7 +14,8 @@ REPORT_DATE = "2027-01-01"
 
 def dataset_key(root: str) -> str:
     """A short stable name for a folder of input tables, used to keep per-dataset stores apart."""
-    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    full = root.rstrip("/") if "://" in root else os.path.abspath(root)
+    return hashlib.sha1(full.encode()).hexdigest()[:12]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

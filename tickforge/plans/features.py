@@ -1,6 +1,6 @@
 """Bar ingest and feature jobs over a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge import schemas
@@ -168,6 +168,16 @@ def macd_restart_gap(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
 
 
 
+def liquid_universe(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k symbols with the highest traded value (close times volume) of each month."""
+    bars = clean(spark, root).filter(F.col("close").isNotNull() & (F.col("volume") > 0))
+    value = bars.groupBy(F.trunc("date", "month").alias("month"), "symbol").agg(
+        F.sum(F.col("close") * F.col("volume")).alias("traded_value"))
+    order = Window.partitionBy("month").orderBy(F.col("traded_value").desc(), "symbol")
+    ranked = value.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select("month", "rank", "symbol", "traded_value")
+
+
 def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
     from tickforge.operators.quality import bar_quality_report as report
     return report(table(spark, root, "daily_bars"))

@@ -1,6 +1,6 @@
 """Broker state arriving as snapshot and event tables, reduced to current typed state."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.functions.columns import nan_to_null, to_double, to_long
@@ -34,9 +34,9 @@ def current_account_reads(snapshots: DataFrame) -> DataFrame:
 
 def current_positions(snapshots: DataFrame) -> DataFrame:
     """Positions of each account's latest position read, typed; repeated rows count once."""
-    rows = snapshots.dropDuplicates(["account_id", "fetched_at", "symbol"])
-    latest = F.max("fetched_at").over(Window.partitionBy("account_id"))
-    cur = rows.withColumn("_latest", latest).filter(F.col("fetched_at") == F.col("_latest"))
+    latest = snapshots.groupBy("account_id").agg(F.max("fetched_at").alias("fetched_at"))
+    cur = snapshots.join(latest, ["account_id", "fetched_at"], "left_semi").dropDuplicates(
+        ["account_id", "symbol"])
     return cur.select(
         "account_id", "symbol", to_long("qty").alias("qty"),
         to_double("avg_entry_price").alias("entry_price"),
