@@ -24,11 +24,11 @@ def test_toxicity_learns_from_positives_and_unlabelled_text(spark):
     model = toxicity.train(docs, confirmed, prior=0.25)
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "vlarg " * 50_000), (None, "stone")],
                                 "doc_id long, text string")
-    got = docs.select("doc_id", "text").union(odd).select("text", model.score().alias("s")).collect()
+    got = model.add_score(docs.select("doc_id", "text").union(odd), score_col="s").collect()
     assert len(got) == 804
     assert all((r.s >= 0.7) == ("vlarg" in (r.text or "")) for r in got)
     none = toxicity.train(docs, confirmed.limit(0), prior=0.25)
-    assert docs.filter(none.score() > 0.01).count() == 0
+    assert none.add_score(docs).filter("score > 0.01").count() == 0
 
 
 def test_positive_unlabelled_risk_ranks_hidden_positives_first():
@@ -50,13 +50,13 @@ def test_quality_separates_forms_and_handles_odd_rows(spark):
     labels = docs.select("doc_id", "quality").union(spark.createDataFrame(
         [(1, None), (None, 1), (9999, 0)], "doc_id long, quality int"))
     model = quality.train(docs, labels)
-    wrong = docs.filter((model.score() >= 0.5).cast("int") != F.col("quality"))
+    wrong = model.add_score(docs).filter("cast(score >= 0.5 as int) != quality")
     assert wrong.count() == 0
     odd = spark.createDataFrame([(None,), ("",), ("\n",), ("x " * 60_000,)], "text string")
-    assert odd.filter(model.score().between(0, 1)).count() == 4
+    assert model.add_score(odd).filter("score between 0 and 1").count() == 4
     one_class = quality.train(docs, labels.filter("quality = 1"))
-    assert docs.filter(one_class.score() < 0.99).count() == 0
-    assert docs.filter(quality.train(docs.limit(0), labels).score() > 0.01).count() == 0
+    assert one_class.add_score(docs).filter("score < 0.99").count() == 0
+    assert quality.train(docs.limit(0), labels).add_score(docs).filter("score > 0.01").count() == 0
 
 
 def test_hinge_fit_equals_its_definition_on_a_tiny_problem():
@@ -70,9 +70,10 @@ def test_held_out_accuracy_on_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     known = labels.filter(~held)
-    good = quality.train(docs, known).score().alias("good")
-    toxic = toxicity.train(docs.filter(~held), known.filter("toxic = 1"), 0.1).score().alias("bad")
-    rows = docs.filter(held).join(labels, "doc_id").select("quality", "toxic", good, toxic)
+    good = quality.train(docs, known)
+    toxic = toxicity.train(docs.filter(~held), known.filter("toxic = 1"), 0.1)
+    rows = good.add_score(docs.filter(held).join(labels, "doc_id"), score_col="good")
+    rows = toxic.add_score(rows, score_col="bad")
     right = rows.agg(F.avg(((F.col("good") >= 0.3).cast("int") == F.col("quality")).cast("int")),
                      F.avg(((F.col("bad") >= 0.7).cast("int") == F.col("toxic")).cast("int"))).first()
     assert right[0] > 0.98 and right[1] > 0.95

@@ -25,8 +25,8 @@ from tickforge.llm.common import map_column
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The same cuts for ASCII texts, which the standard library's engine makes faster.
 ASCII_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
-KEPT_WORDS = 100_000
-KEPT_STATES = 300_000
+KEPT_WORDS = 60_000
+KEPT_STATES = 150_000
 DECODE_TOKENS = 8192
 NEVER = float("inf")
 ASCII_SPLIT = re.compile(ASCII_PATTERN, re.ASCII)

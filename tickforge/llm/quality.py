@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.samples import linear_score, sample_matrix, sampled
+from tickforge.llm.samples import add_linear_score, sample_matrix, sampled
 
 # Capitals become A, digits 0, line ends a mark of their own; small letters only hold the place.
 SHAPES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789\t", b"A" * 26 + b"0" * 10 + b" ")
@@ -82,9 +82,9 @@ class QualityModel:
     weights: dict[str, float]
     bias: float
 
-    def score(self, text_col: str = "text") -> Column:
-        """Probability of good quality, 0 to 1; NULL counts as an empty text."""
-        return linear_score(form_features, self.weights, self.bias, text_col)
+    def add_score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
+        """`docs` with the probability of good quality, 0 to 1; NULL counts as an empty text."""
+        return add_linear_score(docs, form_features, self.weights, self.bias, text_col, score_col)
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -40,9 +40,9 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def _scored(docs: DataFrame, held_out, score, threshold: float) -> DataFrame:
-    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= threshold).cast("int"))
+def _scored(docs: DataFrame, held_out, model, threshold: float) -> DataFrame:
+    scored = model.add_score(docs.select("doc_id", held_out.alias("held_out"), "text")).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
@@ -55,14 +55,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document; a third of the ids never contributes labels."""
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
     model = toxicity_model(docs.filter(_fold(3) != 1), labels.filter(_fold(3) != 1))
-    return _scored(docs, _fold(3) == 1, model.score(), 0.7)
+    return _scored(docs, _fold(3) == 1, model, 0.7)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; a fifth of the ids never contributes labels."""
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
     model = quality.train(docs, labels.filter(_fold(5) != 0))
-    return _scored(docs, _fold(5) == 0, model.score(), 0.3)
+    return _scored(docs, _fold(5) == 0, model, 0.3)
 
 
 def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

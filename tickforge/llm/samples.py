@@ -4,10 +4,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from tickforge.llm.common import stored
+from tickforge.llm.common import map_column, stored
 
 
 def sampled(rows: DataFrame, id_col: str, most: int) -> DataFrame:
@@ -53,14 +55,14 @@ def sample_matrix(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str
             [np.array(r["at"], np.int64) for r in table])
 
 
-def linear_score(features: Callable, weights: dict[str, float], bias: float, text_col: str):
-    """Probability column of a linear model over a text's distinct features."""
+def add_linear_score(docs: DataFrame, features: Callable, weights: dict[str, float], bias: float,
+                     text_col: str, score_col: str) -> DataFrame:
+    """`docs` with the probability that a linear model gives each text's distinct features."""
     keys = weights.keys()
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def score(texts: pa.Array) -> pa.Array:
         margins = np.array([bias + sum(weights[f] for f in sorted(keys & features(t or "")))
-                            for t in texts])
-        return pd.Series(1 / (1 + np.exp(-np.clip(margins, -30, 30))))
+                            for t in texts.to_pylist()])
+        return pa.array(1 / (1 + np.exp(-np.clip(margins, -30, 30))), pa.float64())
 
-    return score(F.col(text_col))
+    return map_column(docs, text_col, score_col, DoubleType(), score)

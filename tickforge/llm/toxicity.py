@@ -9,10 +9,10 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.samples import linear_score, sample_matrix, sampled
+from tickforge.llm.samples import add_linear_score, sample_matrix, sampled
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = 3, 4, 5
@@ -54,9 +54,9 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
-    def score(self, text_col: str = "text") -> Column:
-        """Probability of toxicity, 0 to 1; NULL and empty texts get the score of no words."""
-        return linear_score(word_features, self.weights, self.bias, text_col)
+    def add_score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
+        """`docs` with the probability of toxicity, 0 to 1; NULL and empty texts get the score of no words."""
+        return add_linear_score(docs, word_features, self.weights, self.bias, text_col, score_col)
 
 
 def train(docs: DataFrame, confirmed: DataFrame, prior: float, id_col: str = "doc_id",
