@@ -19,7 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored under the toxicity threshold, with a model trained on the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = queries.toxicity_model(docs, labels)
-    return docs.withColumn("_toxic", model.score()).filter(F.col("_toxic") < TOXIC_SCORE).drop("_toxic")
+    scored = model.add_score(docs, score_col="_toxic")
+    return scored.filter(F.col("_toxic") < TOXIC_SCORE).drop("_toxic")
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
