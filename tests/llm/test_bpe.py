@@ -1,6 +1,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -27,8 +28,8 @@ def test_transducer_equals_tiktoken_on_random_text(rank_file):
         for _ in range(300):
             text = "".join(rng.choices(alphabet, k=rng.randint(0, 60)))
             ids = machine.encode(text, split)
-            assert ids == plain.encode_ordinary(text)
-            assert bpe.decode_stream(ids, bpe.vocabulary(lines)) == text
+            assert ids.tolist() == plain.encode_ordinary(text)
+            assert bpe.decode_stream(pa.array(ids), bpe.vocabulary(lines)) == text
 
 
 def test_full_tables_are_rebuilt_without_changing_results(rank_file, monkeypatch):

@@ -11,10 +11,12 @@ import base64
 import codecs
 import gc
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
@@ -25,7 +27,7 @@ from tickforge.llm.common import map_column
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The same cuts for ASCII texts, which the standard library's engine makes faster.
 ASCII_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
-KEPT_WORDS = 60_000
+KEPT_WORDS = 120_000
 KEPT_STATES = 150_000
 DECODE_TOKENS = 8192
 NEVER = float("inf")
@@ -48,44 +50,72 @@ class State(dict):
         self.machine, self.pending, self.ends = machine, pending, ends
         self.paths, self.starts = paths, starts
 
-    def tokens(self, at: int) -> tuple[int, ...]:
-        """Tokens of the pending bytes up to a position."""
-        cuts = self.paths[at]
-        return tuple([t for i, t in enumerate(self.ends, 1) if cuts >> i & 1])
+    def tokens(self) -> tuple[int, ...]:
+        """Tokens of the pending bytes, if the word ends here."""
+        return tokens_between(self.ends, self.paths[-1])
 
     def __missing__(self, key: int):
-        m, pending = self.machine, self.pending + bytes((key if key >= 0 else ~key,))
-        token, start, size = None, 0, len(pending)
-        for start in self.starts:
-            token = m.ranks.get(pending[start:])
-            if token is not None and (m.may_follow(self.ends[start - 1], token) if start
-                                      else key >= 0):
-                break
-        starts = [s for s in self.starts if pending[s:] in m.prefixes] + [size]
-        paths = *self.paths, self.paths[start] | 1 << size
-        common = used = paths[size]
+        m, ends, paths = self.machine, self.ends, self.paths
+        pending = self.pending + bytes((key if key >= 0 else ~key,))
+        token, start, size, starts = None, 0, len(pending), []
+        for s in self.starts:
+            tail = pending[s:]
+            if token is None and (found := m.ranks.get(tail)) is not None and (
+                    m.may_follow(ends[s - 1], found) if s else key >= 0):
+                token, start = found, s
+            if tail in m.prefixes:
+                starts.append(s)
+        common = used = new = paths[start] | 1 << size
         for s in starts:
             common, used = common & paths[s], used | paths[s]
         agreed = common.bit_length() - 1
-        grown = State(m, pending, (*self.ends, token), paths)
-        used = [used >> i & 1 for i in range(agreed, size + 1)]
-        rest = (pending[agreed:], tuple([t if u else None for t, u in zip(grown.ends[agreed:],
-                                                                          used[1:])]))
-        if (following := m.states.get(rest)) is None:
-            following = m.states[rest] = State(
-                m, *rest, tuple([p >> agreed if u else 0 for p, u in zip(paths[agreed:], used)]),
-                tuple([s - agreed for s in starts]))
-        self[key] = move = m.ranks.get(pending), grown.tokens(agreed), following
+        if agreed == size:
+            following = m.start
+        else:
+            rest = (pending[agreed:], tuple([t if used >> i & 1 else None for i, t in enumerate(
+                (*ends[agreed:], token), agreed + 1)]))
+            if (following := m.states.get(rest)) is None:
+                following = m.states[rest] = State(
+                    m, *rest, tuple([p >> agreed if used >> i & 1 else 0 for i, p in enumerate(
+                        (*paths[agreed:], new), agreed)]),
+                    tuple([s - agreed for s in (*starts, size)]))
+        self[key] = move = (m.ranks.get(pending), tokens_between((*ends, token), (*paths, new)[agreed]),
+                            following)
         return move
 
 
+def tokens_between(ends: tuple, cuts: int) -> tuple[int, ...]:
+    """The tokens that end at the positions given as bits."""
+    return tuple([t for i, t in enumerate(ends, 1) if cuts >> i & 1])
+
+
+class Words(dict):
+    """Maps words to their token ids, as packed 32-bit integers.
+
+    Full, it starts anew, but words used since the last time stay at hand.
+    """
+
+    def __init__(self, encode_word):
+        self.encode_word, self.older = encode_word, {}
+
+    def __missing__(self, word: str) -> bytes:
+        if (known := self.older.get(word)) is None:
+            ids = self.encode_word(word.encode("utf-8", "surrogateescape"))
+            known = array("i", ids).tobytes()
+        if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[word] = known
+        return known
+
+
 class Transducer:
     """A word's bytes in, token ids out. Its tables stay bounded: full ones are built anew."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.token_bytes = ranks, {i: b for b, i in ranks.items()}
         self.prefixes = {b[:n] for b in ranks for n in range(len(b) + 1)}
-        self.edges, self.pairs, self.words, self.older = {}, {}, {}, {}
+        self.edges, self.pairs, self.words = {}, {}, Words(self.encode_word)
         self.restart()
 
     def restart(self) -> None:
@@ -151,22 +181,12 @@ class Transducer:
                 ids += out
                 last = out[-1]
             state = following
-        return (*ids, *state.tokens(len(state.pending)))
+        return (*ids, *state.tokens())
 
-    def encode(self, text: str, split) -> list[int]:
-        ids, words = [], self.words
+    def encode(self, text: str, split) -> np.ndarray:
         if split.pattern == SPLIT_PATTERN and text.isascii():
             split = ASCII_SPLIT
-        for word in split.findall(text):
-            if (known := words.get(word)) is None:
-                if (known := self.older.get(word)) is None:
-                    known = self.encode_word(word.encode("utf-8", "surrogateescape"))
-                if len(words) >= KEPT_WORDS:  # words used since the last time stay at hand
-                    self.older, words = words, {}
-                    self.words = words
-                words[word] = known
-            ids += known
-        return ids
+        return np.frombuffer(b"".join(map(self.words.__getitem__, split.findall(text))), np.int32)
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -180,21 +200,23 @@ def transducer(lines: bytes) -> Transducer:
 
 
 @lru_cache(maxsize=2)
-def vocabulary(lines: bytes) -> list[bytes]:
+def vocabulary(lines: bytes) -> pa.Array:
     """Token bytes by id."""
     ranks = read_ranks(lines)
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, i in ranks.items():
         tokens[i] = token
-    return tokens
+    return pa.array(tokens, pa.binary())
 
 
-def decode_stream(ids: list[int], tokens: list[bytes]) -> str:
+def decode_stream(ids: pa.Array, tokens: pa.Array) -> str:
     """Text of a token sequence, a block at a time; characters cut by a block's end are completed
     by the next. Bytes that are not UTF-8 survive as surrogate escapes."""
-    machine = codecs.getincrementaldecoder("utf-8")("surrogateescape")
-    text = [machine.decode(b"".join([tokens[i] for i in ids[at:at + DECODE_TOKENS]]))
-            for at in range(0, len(ids), DECODE_TOKENS)]
+    machine, text = codecs.getincrementaldecoder("utf-8")("surrogateescape"), []
+    for at in range(0, len(ids), DECODE_TOKENS):
+        block = tokens.take(ids.slice(at, DECODE_TOKENS))
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(block)], block), b"")
+        text.append(machine.decode(joined[0].as_py()))
     return "".join(text) + machine.decode(b"", final=True)
 
 
@@ -215,8 +237,12 @@ class BytePairCodec:
 
         def encoded(texts: pa.Array) -> pa.Array:
             machine, split = transducer(lines.value), regex.compile(pattern)
-            rows = [np.array(machine.encode((t or b"").decode("utf-8", "surrogateescape"), split),
-                             np.int32) for t in texts.cast(pa.binary()).to_pylist()]
+            gc.disable()  # the many states would be searched for garbage over and over
+            try:
+                rows = [machine.encode((t or b"").decode("utf-8", "surrogateescape"), split)
+                        for t in texts.cast(pa.binary()).to_pylist()]
+            finally:
+                gc.enable()
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
 
@@ -228,7 +254,7 @@ class BytePairCodec:
 
         def decoded(rows: pa.Array) -> pa.Array:
             tokens = vocabulary(lines.value)
-            return pa.array([decode_stream(r or [], tokens).encode("utf-8", "surrogateescape")
-                             for r in rows.to_pylist()], pa.binary())
+            return pa.array([decode_stream(r.values, tokens).encode("utf-8", "surrogateescape")
+                             if r.is_valid else b"" for r in rows], pa.binary())
 
         return map_column(docs, ids_col, bytes_col, BinaryType(), decoded)
