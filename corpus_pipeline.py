@@ -45,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them again."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)
-    codec = bpe.BytePairCodec(spark, rank_file)
+    codec = bpe.BytePairCodec(spark, rank_file, keep_tables=False)
     # Stored in between, the ids are decoded by the workers that encoded them, not by more of them.
     out = codec.decode(stored(codec.encode(docs.select("doc_id", "source", "lang", "text")), "ids"))
     same = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")

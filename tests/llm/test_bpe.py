@@ -45,7 +45,7 @@ def test_round_trip_of_odd_rows(spark, rank_file):
     rows = [(1, None), (2, ""), (3, "A  b\n\n<|endoftext|> é‍"), (3, "x" * 40_000), (None, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").union(
         spark.sql("select 7L, cast(X'61FFC3' as string)"))
-    codec = bpe.BytePairCodec(spark, rank_file)
+    codec = bpe.BytePairCodec(spark, rank_file, keep_tables=False)
     out = codec.decode(codec.encode(docs), bytes_col="back")
     same = F.col("back") == F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     assert out.filter(same).count() == 6

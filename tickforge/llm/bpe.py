@@ -115,6 +115,10 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.token_bytes = ranks, {i: b for b, i in ranks.items()}
         self.prefixes = {b[:n] for b in ranks for n in range(len(b) + 1)}
+        self.forget()
+
+    def forget(self) -> None:
+        """Let go of all that was worked out from texts."""
         self.edges, self.pairs, self.words = {}, {}, Words(self.encode_word)
         self.restart()
 
@@ -221,12 +225,17 @@ def decode_stream(ids: pa.Array, tokens: pa.Array) -> str:
 
 
 class BytePairCodec:
-    """Adds token ids to documents, or texts to token ids. The driver reads the rank file once."""
+    """Adds token ids to documents, or texts to token ids. The driver reads the rank file once.
+
+    keep_tables: whether Python workers keep the transducer's tables, up to 200 MB each, for later
+    tasks. That is a tenth faster, but leaves less memory to a job's other steps.
+    """
 
-    def __init__(self, spark: SparkSession, rank_file: str, split_pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, rank_file: str, split_pattern: str = SPLIT_PATTERN,
+                 keep_tables: bool = True):
         with open(rank_file, "rb") as f:
             self.lines = spark.sparkContext.broadcast(f.read())
-        self.split_pattern = split_pattern
+        self.split_pattern, self.keep_tables = split_pattern, keep_tables
 
     def encode(self, docs: DataFrame, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
         """`docs` with an array<int> of each text's token ids, in place of any column of that name.
@@ -246,7 +255,8 @@ class BytePairCodec:
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
 
-        return map_column(docs, text_col, ids_col, ArrayType(IntegerType()), encoded)
+        done = None if self.keep_tables else lambda: transducer(lines.value).forget()
+        return map_column(docs, text_col, ids_col, ArrayType(IntegerType()), encoded, done)
 
     def decode(self, docs: DataFrame, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
         """`docs` with the UTF-8 bytes of each array<int> of token ids; NULL gives no bytes."""

@@ -59,10 +59,12 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         edges = stored(small.filter(u != v).distinct(), "small-star")
 
 
-def map_column(df: DataFrame, source: str, target: str, kind: DataType, work: Callable) -> DataFrame:
+def map_column(df: DataFrame, source: str, target: str, kind: DataType, work: Callable,
+               done: Callable = None) -> DataFrame:
     """`df` with a column that `work` makes from the Arrow array of another, replacing its namesake.
 
-    It sees a few rows at a time, so long texts don't pile up in a worker.
+    It sees a few rows at a time, so long texts don't pile up in a worker. `done` is called in the
+    worker after a task's last row.
     """
     kept = [f for f in df.schema.fields if f.name != target]
     schema = StructType([*kept, StructField(target, kind)])
@@ -74,5 +76,7 @@ def map_column(df: DataFrame, source: str, target: str, kind: DataType, work: Ca
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(f.name) for f in kept), work(part.column(source))],
                     names=schema.names)
+        if done:
+            done()
 
     return df.mapInArrow(run, schema)
