@@ -45,10 +45,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them again."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE)
-    codec = bpe.BytePairCodec(spark, rank_file, keep_tables=False)
+    codec = bpe.BytePairCodec(spark, rank_file, keep_tables=False, kept_states=50_000)
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    ids = codec.encode(docs.select("doc_id", "source", "lang", "text"))
     # Stored in between, the ids are decoded by the workers that encoded them, not by more of them.
-    out = codec.decode(stored(codec.encode(docs.select("doc_id", "source", "lang", "text")), "ids"))
-    same = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    out = codec.decode(stored(ids.withColumn("digest", digest).drop("text"), "ids"))
+    same = F.sha2("decoded", 256) == F.col("digest")
     checked = F.when(same, F.col("ids")).otherwise(
         F.raise_error(F.lit("decoded tokens differ from the text")).cast("array<int>"))
     return out.select("doc_id", "source", "lang", checked.alias("ids"),

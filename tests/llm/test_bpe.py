@@ -32,12 +32,12 @@ def test_transducer_equals_tiktoken_on_random_text(rank_file):
             assert bpe.decode_stream(pa.array(ids), bpe.vocabulary(lines)) == text
 
 
-def test_full_tables_are_rebuilt_without_changing_results(rank_file, monkeypatch):
+def test_full_tables_are_rebuilt_without_changing_results(rank_file):
     with open(rank_file, "rb") as f:
         machine = bpe.Transducer(bpe.read_ranks(f.read()))
     words = [f" w{i}thering{i * 7}" for i in range(300)]
     want = [machine.encode_word(w.encode()) for w in words]
-    monkeypatch.setattr(bpe, "KEPT_STATES", 5)
+    machine.kept_states = 5
     assert [machine.encode_word(w.encode()) for w in words] == want
 
 

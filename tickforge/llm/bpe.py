@@ -112,7 +112,8 @@ class Words(dict):
 class Transducer:
     """A word's bytes in, token ids out. Its tables stay bounded: full ones are built anew."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], kept_states: int = KEPT_STATES):
+        self.kept_states = kept_states
         self.ranks, self.token_bytes = ranks, {i: b for b, i in ranks.items()}
         self.prefixes = {b[:n] for b in ranks for n in range(len(b) + 1)}
         self.forget()
@@ -148,7 +149,7 @@ class Transducer:
         """Whether merging the bytes of a and b together still ends in a and b."""
         pair = a << 32 | b
         if (known := self.pairs.get(pair)) is None:
-            if len(self.pairs) >= KEPT_STATES:
+            if len(self.pairs) >= self.kept_states:
                 self.pairs.clear()
             known = self.pairs[pair] = self.stay_apart(a, b)
         return known
@@ -171,7 +172,7 @@ class Transducer:
     def encode_word(self, word: bytes) -> tuple[int, ...]:
         if word in self.ranks:
             return (self.ranks[word],)
-        if len(self.states) >= KEPT_STATES:
+        if len(self.states) >= self.kept_states:
             self.restart()
         ids, state, last, pairs = [], self.start, None, self.pairs
         for byte in word:
@@ -199,8 +200,8 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def transducer(lines: bytes) -> Transducer:
-    return Transducer(read_ranks(lines))
+def transducer(lines: bytes, kept_states: int = KEPT_STATES) -> Transducer:
+    return Transducer(read_ranks(lines), kept_states)
 
 
 @lru_cache(maxsize=2)
@@ -229,23 +230,25 @@ class BytePairCodec:
 
     keep_tables: whether Python workers keep the transducer's tables, up to 200 MB each, for later
     tasks. That is a tenth faster, but leaves less memory to a job's other steps.
+    kept_states: how many states a table holds before it is built anew, at about 1 KB each.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str, split_pattern: str = SPLIT_PATTERN,
-                 keep_tables: bool = True):
+                 keep_tables: bool = True, kept_states: int = KEPT_STATES):
         with open(rank_file, "rb") as f:
             self.lines = spark.sparkContext.broadcast(f.read())
-        self.split_pattern, self.keep_tables = split_pattern, keep_tables
+        self.split_pattern = split_pattern
+        self.keep_tables, self.kept_states = keep_tables, kept_states
 
     def encode(self, docs: DataFrame, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
         """`docs` with an array<int> of each text's token ids, in place of any column of that name.
 
         NULL and empty texts give an empty array.
         """
-        lines, pattern = self.lines, self.split_pattern
+        lines, pattern, states = self.lines, self.split_pattern, self.kept_states
 
         def encoded(texts: pa.Array) -> pa.Array:
-            machine, split = transducer(lines.value), regex.compile(pattern)
+            machine, split = transducer(lines.value, states), regex.compile(pattern)
             gc.disable()  # the many states would be searched for garbage over and over
             try:
                 rows = [machine.encode((t or b"").decode("utf-8", "surrogateescape"), split)
@@ -255,7 +258,7 @@ class BytePairCodec:
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
 
-        done = None if self.keep_tables else lambda: transducer(lines.value).forget()
+        done = None if self.keep_tables else lambda: transducer(lines.value, states).forget()
         return map_column(docs, text_col, ids_col, ArrayType(IntegerType()), encoded, done)
 
     def decode(self, docs: DataFrame, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:

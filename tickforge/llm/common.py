@@ -78,5 +78,6 @@ def map_column(df: DataFrame, source: str, target: str, kind: DataType, work: Ca
                     names=schema.names)
         if done:
             done()
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
