@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm import (
-    bpe, decontaminate, exactdedup, licenses, linededup, quality, secrets, simhash, toxicity, warc,
+    bpe, decontaminate, divergence, exactdedup, infill, licenses, linededup, quality, secrets, simhash,
+    sourceaudit, toxicity, warc,
 )
 from tickforge.session import scratch_path
 
@@ -120,3 +121,24 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     path = F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))
     return licenses.licences(docs.withColumn("path", path), "doc_id")
+
+
+def infill_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-middle example, with the digests of it and of the text rebuilt from it."""
+    made = infill.infill(_table(spark, root, "documents").select("doc_id", "text"))
+    text = infill.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(text.cast("binary"), 256).alias("restored_sha256"))
+
+
+def rule_checked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's measures and whether it reads like its language."""
+    checked = divergence.quality_rules(_table(spark, root, "documents").select("doc_id", "lang", "text"))
+    return checked.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                          "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Per source of each language, its divergence from the other sources and its distinctive terms."""
+    return sourceaudit.source_divergence(_table(spark, root, "documents"))
