@@ -16,7 +16,7 @@ from tickforge.llm.common import stored
 from tickforge.llm.wordcounts import word_counts
 
 SHARE_UNITS = 1_000_000_000
-CELLS = 1 << 21
+CELLS = 1 << 18
 # Keeps letters, in lower case, and every byte of a non-ASCII character; all else separates terms.
 TERM_BYTES = bytes(ord(chr(c).lower()) if chr(c).isalpha() or c > 127 else 32 for c in range(128)) + bytes(
     range(128, 256))
@@ -44,7 +44,7 @@ def kept_terms(counts: DataFrame, min_docs: int, *term: str) -> DataFrame:
         F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     rows = rows.withColumns({
         "lang_docs": F.sum("docs").over(same), "lang_n": F.sum("n").over(same),
-        "first": (F.row_number().over(same.orderBy("source")) == 1).cast("int")})
+        "first": (F.min("source").over(same) == F.col("source")).cast("int")})
     return rows.filter(F.col("lang_docs") >= min_docs).drop("docs", "lang_docs")
 
 
@@ -85,8 +85,8 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     counts = stored(word_counts(docs, ["lang", "source"], "text", terms), "term-counts")
     counts = counts.withColumn("digest", digest("word"))
 
-    kept = stored(kept_terms(counts.drop("word"), min_docs, "digest"), "kept-digests")
-    used = counts.select("digest", "word").join(
+    kept = stored(kept_terms(counts, min_docs, "digest"), "kept-digests")
+    used = counts.filter("named").select("digest", "word").join(
         kept.filter("first = 1").select("digest").distinct(), "digest", "left_semi")
     texts = stored(used.groupBy("digest").agg(F.min("word").alias("text"), F.max("word").alias("last")),
                    "digest-texts")
