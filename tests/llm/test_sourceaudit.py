@@ -70,3 +70,10 @@ def test_whole_table_query(spark, data_dir):
     assert got.dtypes == [("lang", "string"), ("source", "string"), ("part", "string"), ("item", "string"),
                           ("value", "bigint"), ("rank", "int")]
     assert sorted(map(tuple, got.collect())) == _brute(rows)
+
+
+def test_shares_of_huge_counts_are_exact(spark):
+    rows = [(n, 3 * n + 7, 11) for n in [0, 5, 4_611_686_017, 4_611_686_018, 4_611_686_019, 10**15 + 1]]
+    df = spark.createDataFrame(rows, "n long, total long, kept long")
+    got = df.select("n", "total", "kept", sourceaudit._share("n", "total", "kept")).collect()
+    assert all(share == 1 + 10**9 * (n + 1) // (total + kept) for n, total, kept, share in got)

@@ -29,8 +29,12 @@ def terms(text: bytes) -> list[bytes]:
 
 def _share(count: str, total: str, kept: str) -> Column:
     """A term's smoothed share of all counts, in whole units from 1 on."""
-    return F.expr(f"1 + (CAST({SHARE_UNITS} AS DECIMAL(10, 0)) * (CAST({count} AS DECIMAL(20, 0)) + 1)) "
-                  f"DIV greatest({total} + {kept}, 1)")
+    share = "1 + ({} * ({} + 1)) DIV greatest({total} + {kept}, 1)".format
+    exact = share(f"CAST({SHARE_UNITS} AS DECIMAL(10, 0))", f"CAST({count} AS DECIMAL(20, 0))",
+                  total=total, kept=kept)
+    # Products of counts up to here fit in a long, which divides many times faster.
+    return F.expr(f"IF({count} < {(1 << 62) // SHARE_UNITS}, "
+                  f"{share(f'{SHARE_UNITS}L', count, total=total, kept=kept)}, {exact})")
 
 
 def kept_terms(counts: DataFrame, min_docs: int, *term: str) -> DataFrame:
