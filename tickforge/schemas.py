@@ -100,6 +100,16 @@ BOT_RUNS = T.StructType([
     T.StructField("trades", T.ArrayType(TRADE_ENTRY)),
 ])
 
+TRANSFERS = T.StructType([
+    T.StructField("transfer_id", T.LongType()),
+    T.StructField("account_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("qty", T.StringType()),
+    T.StructField("amount", T.StringType()),
+    T.StructField("booked_at", T.TimestampType()),
+])
+
 RAW_TABLES = {
     "daily_bars": DAILY_BARS,
     "index_closes": INDEX_CLOSES,
@@ -109,6 +119,7 @@ RAW_TABLES = {
     "order_events": ORDER_EVENTS,
     "trade_prints": TRADE_PRINTS,
     "bot_runs": BOT_RUNS,
+    "transfers": TRANSFERS,
 }
 
 BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume"]

@@ -32,12 +32,16 @@ def current_account_reads(snapshots: DataFrame) -> DataFrame:
         "account_id", "s.cash", "s.portfolio_value")
 
 
-def current_positions(snapshots: DataFrame) -> DataFrame:
-    """Positions of each account's latest position read, typed; repeated rows count once."""
+def current_position_rows(snapshots: DataFrame) -> DataFrame:
+    """Raw rows of each account's latest position read; repeated rows count once."""
     latest = snapshots.groupBy("account_id").agg(F.max("fetched_at").alias("fetched_at"))
-    cur = snapshots.join(latest, ["account_id", "fetched_at"], "left_semi").dropDuplicates(
+    return snapshots.join(latest, ["account_id", "fetched_at"], "left_semi").dropDuplicates(
         ["account_id", "symbol"])
-    return cur.select(
+
+
+def current_positions(snapshots: DataFrame) -> DataFrame:
+    """Positions of each account's latest position read, typed; repeated rows count once."""
+    return current_position_rows(snapshots).select(
         "account_id", "symbol", to_long("qty").alias("qty"),
         to_double("avg_entry_price").alias("entry_price"),
         to_double("current_price").alias("current_price"),
