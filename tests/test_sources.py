@@ -88,9 +88,9 @@ def test_order_table_merge_is_idempotent(spark, tmp_folder):
     a = _events(spark, [("1", "new", 1, 1), ("2", "new", 1, 1)])
     b = _events(spark, [("1", "filled", 3, 3), ("1", "new", 1, 1)])
     path = tmp_folder + "/orders"
-    merge_order_events(spark, a, path, buckets=4)
-    merge_order_events(spark, b, path, buckets=4)
-    merge_order_events(spark, b, path, buckets=4)
+    merge_order_events(spark, a, path)
+    merge_order_events(spark, b, path)
+    merge_order_events(spark, b, path)
     st = {r["order_id"]: r for r in read_order_state(spark, path).collect()}
     assert st["1"]["status"] == "filled" and st["1"]["event_count"] == 2
     assert st["2"]["event_count"] == 1

@@ -100,12 +100,7 @@ def write_feature_table(spark: SparkSession, clean_bars: DataFrame, out: str) ->
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    from pyspark.sql import types as T
-    fields = {"volume": T.LongType(), "day_of_week": T.IntegerType(), "target": T.IntegerType(),
-              "symbol": T.StringType(), "date": T.DateType()}
-    schema = T.StructType([T.StructField(c, fields.get(c, T.DoubleType()))
-                           for c in schemas.FEATURE_TABLE_COLUMNS])
-    return spark.read.schema(schema).parquet(path).select(*schemas.FEATURE_TABLE_COLUMNS)
+    return spark.read.schema(schemas.FEATURE_TABLE).parquet(path).select(*schemas.FEATURE_TABLE_COLUMNS)
 
 
 def feature_null_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -149,3 +149,9 @@ LABEL = "target"
 
 FEATURE_TABLE_COLUMNS = BAR_COLUMNS + FEATURE_COLUMNS + [LABEL]
 LIVE_FEATURE_COLUMNS = BAR_COLUMNS + FEATURE_COLUMNS
+
+_FEATURE_TYPES = {"symbol": T.StringType(), "date": T.DateType(), "volume": T.LongType(),
+                  "day_of_week": T.IntegerType(), LABEL: T.IntegerType()}
+
+FEATURE_TABLE = T.StructType([T.StructField(c, _FEATURE_TYPES.get(c, T.DoubleType()))
+                              for c in FEATURE_TABLE_COLUMNS])

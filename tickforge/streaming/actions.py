@@ -8,9 +8,11 @@ each micro-batch replaces the counts of the accounts it changed.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tickforge.operators.reports import _count_verb
+from tickforge.streaming.store import PartitionedStore, bucket_of
+
+BUCKETS = 8
 
 COUNTS = T.StructType([
     T.StructField("account_id", T.LongType()), T.StructField("runs", T.LongType()),
@@ -27,22 +29,22 @@ def count_updates(runs_stream: DataFrame) -> DataFrame:
         F.sum("s").cast("bigint").alias("sells"), F.sum("k").cast("bigint").alias("skips"))
 
 
+def _store(spark: SparkSession, path: str) -> PartitionedStore:
+    return PartitionedStore(spark, path, COUNTS, bucket_of("account_id", BUCKETS))
+
+
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(COUNTS).parquet(path + "/table")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], COUNTS)
-        raise
+    return _store(spark, path).read()
 
 
 def merge_counts(spark: SparkSession, updates: DataFrame, path: str) -> None:
     """Updated accounts take their new absolute totals; other accounts keep theirs."""
+    store = _store(spark, path)
     upd = updates.select(*COUNTS.fieldNames())
-    keep = read_counts(spark, path).join(upd.select("account_id"), "account_id", "left_anti")
-    keep.unionByName(upd).write.mode("overwrite").parquet(path + "/staging")
-    spark.read.schema(COUNTS).parquet(path + "/staging").write.mode("overwrite").parquet(
-        path + "/table")
+    touched = store.parts_of(upd)
+    if touched:
+        keep = store.read(touched).join(upd.select("account_id"), "account_id", "left_anti")
+        store.replace(keep.unionByName(upd), touched)
 
 
 def start_count_stream(runs_stream: DataFrame, path: str, checkpoint: str,

@@ -1,66 +1,46 @@
 """The persistent order table: an upsert of broker order events keyed by order id.
 
-Storage is two Parquet tables split into hash buckets of order_id: the distinct events seen so
-far (the source of truth) and the folded current state. A merge appends the events it has not
-stored yet, then refolds only the buckets the batch touched and replaces those buckets of the
-state with a dynamic partition overwrite. Re-applying a batch, for example after a restart,
-finds its events stored already and refolds to the same state, so nothing is lost or counted
-twice.
+It is two tables by the month an order was submitted in, which all of its events share: the distinct
+events seen so far (the source of truth) and the state folded from them. A merge adds a batch's events
+to its months and folds those months again. Re-applying a batch, for example after a restart, finds
+its events stored already and folds to the same state, so nothing is lost or counted twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tickforge import schemas
 from tickforge.sources.broker import ORDER_STATE_COLUMNS, order_states
+from tickforge.streaming.store import PartitionedStore, month_of
 
-BUCKETS = 64
 EVENT_KEY = ["order_id", "status", "updated_at"]
+STATE = T.StructType([
+    *[schemas.ORDER_EVENTS[c] for c in ("order_id", "account_id", "symbol", "side", "order_type", "time_in_force")],
+    *[T.StructField(c, T.DoubleType()) for c in ("qty", "filled_qty", "filled_avg_price")],
+    *[schemas.ORDER_EVENTS[c] for c in ("status", "submitted_at", "updated_at")],
+    T.StructField("is_open", T.BooleanType()), T.StructField("event_count", T.LongType()),
+    T.StructField("qty_text", T.StringType())])
 
 
-def bucket_of(c: str, buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
+def _stores(spark: SparkSession, path: str) -> tuple[PartitionedStore, PartitionedStore]:
+    month = month_of("submitted_at")
+    return (PartitionedStore(spark, f"{path}/events", schemas.ORDER_EVENTS, month),
+            PartitionedStore(spark, f"{path}/state", STATE, month))
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-EVENTS_STORED = T.StructType(list(schemas.ORDER_EVENTS.fields) +
-                             [T.StructField("bucket", T.IntegerType())])
-
-
-def merge_order_events(spark: SparkSession, events: DataFrame, path: str,
-                       buckets: int = BUCKETS) -> None:
+def merge_order_events(spark: SparkSession, events: DataFrame, path: str) -> None:
     """Upsert a batch of order events into the order table at `path`."""
-    batch = (events.select(*schemas.ORDER_EVENTS.fieldNames())
-             .dropDuplicates(EVENT_KEY)
-             .withColumn("bucket", bucket_of("order_id", buckets)))
-    touched = batch.select("bucket").distinct()
-    stored = _read(spark, path + "/events", EVENTS_STORED)
-    stored_keys = stored.join(touched, "bucket", "left_semi").select(*EVENT_KEY, "bucket")
-    fresh = batch.join(stored_keys, EVENT_KEY + ["bucket"], "left_anti")
-    # One file per bucket per merge: readers of a bucket open few files.
-    fresh.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(
-        path + "/events")
-    events_now = spark.read.schema(EVENTS_STORED).parquet(path + "/events").join(
-        touched, "bucket", "left_semi")
-    state = order_states(events_now.drop("bucket")).withColumn(
-        "bucket", bucket_of("order_id", buckets))
-    (state.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path + "/state"))
+    stored, state = _stores(spark, path)
+    batch = events.select(*schemas.ORDER_EVENTS.fieldNames())
+    months = stored.parts_of(batch)
+    if months:
+        stored.replace(stored.read(months).unionByName(batch).dropDuplicates(EVENT_KEY), months)
+        state.replace(order_states(stored.read(months)), months)
 
 
 def read_order_state(spark: SparkSession, path: str) -> DataFrame:
     """Current state of every order in the table."""
-    return spark.read.parquet(path + "/state").drop("bucket")
+    return _stores(spark, path)[1].read()
 
 
 def state_columns():

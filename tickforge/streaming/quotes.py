@@ -8,9 +8,11 @@ those rows replace the quote table's rows for them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tickforge.functions.columns import nan_to_null
+from tickforge.streaming.store import PartitionedStore, bucket_of
+
+BUCKETS = 8
 
 QUOTES = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("price", T.DoubleType()),
@@ -23,23 +25,22 @@ def latest_print_updates(prints: DataFrame) -> DataFrame:
     return agg.select("symbol", "q.price", "q.ts", "q.trade_id")
 
 
+def _store(spark: SparkSession, path: str) -> PartitionedStore:
+    return PartitionedStore(spark, path, QUOTES, bucket_of("symbol", BUCKETS))
+
+
 def read_quotes(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(QUOTES).parquet(path + "/table")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], QUOTES)
-        raise
+    return _store(spark, path).read()
 
 
 def merge_quotes(spark: SparkSession, updates: DataFrame, path: str) -> None:
     """Replace the quote rows of updated symbols, keeping the later print of old and new."""
-    both = read_quotes(spark, path).unionByName(updates.select(*QUOTES.fieldNames()))
-    merged = both.groupBy("symbol").agg(F.max(F.struct("ts", "trade_id", "price")).alias("q"))
-    merged.select("symbol", "q.price", "q.ts", "q.trade_id").write.mode("overwrite").parquet(
-        path + "/staging")
-    spark.read.schema(QUOTES).parquet(path + "/staging").write.mode("overwrite").parquet(
-        path + "/table")
+    store = _store(spark, path)
+    touched = store.parts_of(updates)
+    if touched:
+        both = store.read(touched).unionByName(updates.select(*QUOTES.fieldNames()))
+        merged = both.groupBy("symbol").agg(F.max(F.struct("ts", "trade_id", "price")).alias("q"))
+        store.replace(merged.select("symbol", "q.price", "q.ts", "q.trade_id"), touched)
 
 
 def start_quote_stream(prints_stream: DataFrame, path: str, checkpoint: str,
