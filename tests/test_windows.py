@@ -77,3 +77,19 @@ def test_exponential_mean_survives_a_gap_longer_than_a_block(spark):
     for r in out:
         num, den = num / 2 + (r.x or 0.0), den / 2 + (r.x is not None)
         assert abs(r.m - num / den) < 1e-9
+
+
+@pytest.mark.parametrize("span", [3, 9, 26])
+def test_ewm_carries_through_blocks_with_few_inputs(spark, span):
+    values = [None] * 2600
+    for i, v in [(0, 5.0), (1, 8.0), (515, 9.0), (519, 1.0), (700, 2.0), (2599, 4.0)]:
+        values[i] = v
+    got = _ewm(spark, values, span)
+    # Weights are kept relative to the latest input, as they fade to nothing over long gaps.
+    r, mean, weight = 1 - 2 / (span + 1), None, 0.0
+    for v, e in zip(values, got):
+        weight *= r
+        if v is not None:
+            mean = v if mean is None else (mean * weight + v) / (weight + 1)
+            weight += 1
+        assert e == pytest.approx(mean, rel=1e-12)

@@ -55,7 +55,7 @@ def block_length(spans) -> int:
     """Rows per block for the blocked exponential mean.
 
     Long enough that the slowest weight decays below e^-40 within one block, so a block only
-    needs the previous block's total; short enough that r^-L of the fastest decay stays far
+    needs to look back once; short enough that r^-L of the fastest decay stays far
     inside double range.
     """
     slow = max(decay(s) for s in spans)
@@ -80,9 +80,10 @@ def with_ewm_means(df: DataFrame, specs, keys=("symbol",), order="date", index="
     result is NULL only before the first non-null input.
 
     The infinite recursion is cut into blocks of `length` rows. Inside a block a running sum of
-    x * r^-j, scaled back by r^j, gives the block-local sums; the final sums of the last block with
-    an input, aged by their distance, carry the rest of history (older blocks weigh less than e^-40). This is one
-    running-sum window partitioned by (key, block) and one carry lookup, all linear in rows and
+    x * r^-j, scaled back by r^j, gives the block-local sums. The sums at the ends of all earlier
+    blocks, folded oldest first, carry the rest of history as a mean and its weight, so a block with
+    few inputs or none hides nothing. A series has a block for every two years of days, so the fold is
+    short. This is one running-sum window partitioned by (key, block) and one carry lookup,
     planned on the key's existing partitioning. `index` must hold the 0-based row position.
 
     `seeds` maps an output name to (numerator, denominator) columns holding the sums at the row
@@ -110,26 +111,35 @@ def with_ewm_means(df: DataFrame, specs, keys=("symbol",), order="date", index="
         local_num = F.pow(F.lit(r), j) * F.sum(num_term).over(running)
         local_den = F.pow(F.lit(r), j) * F.sum(den_term).over(running)
         df = df.withColumn("_ewm_ln", local_num).withColumn("_ewm_ld", local_den)
-        # The last block with an input carries history, however many empty ones lie between.
-        full = (j == (L - 1)) & (F.col("_ewm_ld") > 0)
-        carry_num, carry_den, carry_at = (
-            F.last(F.when(full, F.col(c)), ignorenulls=True).over(before)
-            for c in ("_ewm_ln", "_ewm_ld", index))
-        age = F.pow(F.lit(r), F.col(index) - carry_at)
-        if seeds and out in seeds:
-            first_block = F.col(blk) == 0
-            carry_num = F.when(first_block, F.col(seeds[out][0])).otherwise(carry_num)
-            carry_den = F.when(first_block, F.col(seeds[out][1])).otherwise(carry_den)
-            age = F.when(first_block, F.pow(F.lit(r), j + 1)).otherwise(age)
-        num = F.col("_ewm_ln") + F.coalesce(carry_num * age, F.lit(0.0))
-        den = F.col("_ewm_ld") + F.coalesce(carry_den * age, F.lit(0.0))
+        ends = F.collect_list(F.when((j == (L - 1)) & (F.col("_ewm_ld") > 0), F.struct(
+            F.col("_ewm_ln").alias("num"), F.col("_ewm_ld").alias("den"), F.col(index).alias("at")))).over(before)
+        num, den = (F.col(c) for c in seeds[out]) if seeds and out in seeds else [F.lit(None).cast("double")] * 2
+        start = F.struct(F.try_divide(num, den).alias("mean"), F.coalesce(den, F.lit(0.0)).alias("den"),
+                         F.lit(-1).cast(df.schema[index].dataType).alias("at"))
+        df = df.withColumn("_ewm_carry", F.aggregate(ends, start, lambda acc, end: _add_block(acc, end, r)))
+        mean, weight = F.col("_ewm_carry.mean"), F.col("_ewm_carry.den") * F.pow(
+            F.lit(r), F.col(index) - F.col("_ewm_carry.at"))
+        own = F.col("_ewm_ld") > 0
+        total = F.col("_ewm_ld") + weight
+        df = df.withColumn(out, F.when(own, (F.col("_ewm_ln") + F.coalesce(mean, F.lit(0.0)) * weight) / total)
+                           .otherwise(mean))
         if keep_sums:
-            df = df.withColumn(out + "_num", num).withColumn(out + "_den", den)
-            num, den = F.col(out + "_num"), F.col(out + "_den")
-        df = df.withColumn(out, F.when(den > 0, num / den)).drop("_ewm_ln", "_ewm_ld")
+            # A weight that has faded to nothing is still the only one, until there is a new input.
+            kept = F.when(F.col(out).isNull(), 0.0).otherwise(F.greatest(total, F.lit(1e-300)))
+            df = df.withColumn(out + "_den", kept).withColumn(
+                out + "_num", F.coalesce(F.col(out), F.lit(0.0)) * F.col(out + "_den"))
+        df = df.drop("_ewm_ln", "_ewm_ld", "_ewm_carry")
     return df.drop(blk, pos) if made else df
 
 
+def _add_block(acc: Column, end: Column, r: float) -> Column:
+    """History up to the end of a block: a mean, its weight and the position it holds for."""
+    old = acc["den"] * F.pow(F.lit(r), end["at"] - acc["at"])
+    den = end["den"] + old
+    mean = (end["num"] + F.coalesce(acc["mean"], F.lit(0.0)) * old) / den
+    return F.struct(mean.alias("mean"), den.alias("den"), end["at"].alias("at"))
+
+
 def with_blocks(df: DataFrame, length: int, index: str = "_i") -> DataFrame:
     """Block number and position inside the block of each row, for `with_ewm_means`."""
     return (df.withColumn("_ewm_blk", F.floor(F.col(index) / length))
