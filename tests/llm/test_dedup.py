@@ -67,3 +67,33 @@ def test_lines_in_few_documents_stay(spark):
     rows = [(1, "a line that two documents share", "", 0), (2, "a line that two documents share", "", 0)]
     out = linededup.drop_recurring_lines(spark.createDataFrame(rows * 2, SCHEMA))
     assert out.filter("dropped_lines > 0").count() == 0 and out.count() == 4
+
+
+def _dropped(spark, texts, **options):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.dropped_lines for r in linededup.drop_recurring_lines(docs, **options).collect()}
+
+
+def test_white_space_does_not_hide_copies(spark):
+    texts = ["one closing line of a page", "one\tclosing\tline\tof\ta\tpage", "one  closing line of \t a page\r",
+             "another line of some other text"]
+    assert _dropped(spark, texts) == {0: 0, 1: 1, 2: 1, 3: 0}
+
+
+def test_prose_that_only_begins_alike_stays(spark):
+    assert set(_dropped(spark, [f"I went to the {place}" for place in ["shop", "park", "zoo"]]).values()) == {0}
+
+
+def test_long_passages_recur_from_two_documents_on(spark):
+    passage = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    changed = passage.replace("wab", "other")
+    texts = [f"own first line\n{passage}", f"{passage}\nown last line of text", " ".join(passage.split()[:40]),
+             " ".join(passage.split()[:40])]
+    assert _dropped(spark, texts) == {0: 0, 1: 1, 2: 0, 3: 0}
+    assert _dropped(spark, [passage, changed]) == {0: 0, 1: 0}
+
+
+def test_documents_of_many_recurring_lines(spark):
+    page = "\n".join(f"recurring line of {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)} words here"
+                     for i in range(9000))
+    assert _dropped(spark, [page, page + "\nand a last line", page])[1] == 9000

@@ -2,8 +2,9 @@
 
 A line's place in the tree has a fixed depth: its token count, then its leading tokens, with
 tokens that hold a digit as variables. Within a leaf, every position where most lines agree is
-constant and any other is a variable field. Lines that fit their leaf's template are one template;
-a line that doesn't is compared by its own text, digits aside.
+constant and any other is a variable field. Lines that fit their leaf's template beyond the leading
+tokens, which they share anyway, are one template; a line that doesn't is compared by its own text,
+digits aside. Any run of white space counts as one space.
 """
 
 from pyspark.sql import DataFrame
@@ -12,21 +13,29 @@ from pyspark.sql import functions as F
 from tickforge.llm.common import stored
 
 VARIABLE = "<*>"
+BLANKS = ["  ", "\t", "\v", "\f", "\r"]
 WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 
 
 def template_lines(docs: DataFrame, id_col: str, text_col: str, min_docs: int, min_tokens: int,
-                   leading: int, similar: float) -> DataFrame:
-    """(id, line, template, documents, first_id) for every line of a template in `min_docs` texts."""
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n"))
-                        .alias("line", "value"))
-    lines = lines.withColumn("value", F.trim("value"))
+                   leading: int, similar: float, passage_tokens: int) -> DataFrame:
+    """(id, line, template, documents, first_id) for every line of a recurring template."""
+    # Only texts that hold such blanks at all need the pattern.
+    uneven = F.lit(False)
+    for blank in BLANKS:
+        uneven = uneven | F.contains(F.col(text_col), F.lit(blank))
+    lines = docs.select(F.col(id_col).alias("id"), uneven.alias("uneven"),
+                        F.posexplode(F.split(text_col, "\n")).alias("line", "value"))
+    lines = lines.withColumn("value", F.trim(F.when(F.col("uneven"), F.regexp_replace(
+        "value", r"\s+", " ")).otherwise(F.col("value")))).drop("uneven")
     spaces = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(" "), F.lit("")))
     head = F.regexp_replace(F.substring_index("value", " ", leading), WITH_DIGIT, VARIABLE)
     lines = lines.filter(spaces >= min_tokens - 1).withColumn("leaf", F.xxhash64(spaces, head))
 
-    leaves = lines.select("leaf", "id").distinct().groupBy("leaf").count()
-    busy = stored(leaves.filter(F.col("count") >= min_docs).select("leaf"), "busy-leaves")
+    passage = spaces >= passage_tokens - 1
+    needed = F.when(passage, 2).otherwise(min_docs)
+    leaves = lines.select("leaf", needed.alias("needed"), "id").distinct().groupBy("leaf", "needed").count()
+    busy = stored(leaves.filter(F.col("count") >= F.col("needed")).select("leaf"), "busy-leaves")
     lines = stored(lines.join(busy, "leaf", "left_semi").withColumn(
         "value", F.regexp_replace("value", WITH_DIGIT, VARIABLE)), "leaf-lines")
 
@@ -40,32 +49,41 @@ def template_lines(docs: DataFrame, id_col: str, text_col: str, min_docs: int, m
                        lambda x: x["token"]).alias("fields")), "leaf-templates")
 
     words = F.split("value", " ")
-    agree = F.size(F.filter(F.zip_with(words, "fields", lambda a, b: a == b), lambda same: same))
-    lines = lines.join(templates, "leaf").select("id", "line", F.when(
-        agree >= similar * F.size(words), F.col("leaf")).otherwise(F.xxhash64("leaf", "value"))
-        .alias("template"))
-    lines = stored(lines, "line-templates")
-    recurring = lines.select("template", "id").distinct().groupBy("template").agg(
+    rest = F.size(words) - leading
+    agree = F.size(F.filter(F.zip_with(words, "fields", lambda a, b: a == b), lambda same: same)) - F.size(
+        F.filter(F.zip_with(F.slice(words, 1, leading), F.slice("fields", 1, leading), lambda a, b: a == b),
+                 lambda same: same))
+    own = F.struct(F.xxhash64("leaf", "value").alias("template"), needed.alias("needed"))
+    general = F.struct(F.col("leaf").alias("template"), F.lit(min_docs).alias("needed"))
+    fits = agree >= similar * rest
+    # A passage recurs as it stands from two documents on, and as a template like any other line.
+    kinds = F.when(fits & passage, F.array(general, own)).when(fits, F.array(general)).otherwise(F.array(own))
+    lines = stored(lines.join(templates, "leaf").select("id", "line", F.inline(kinds)), "line-templates")
+    recurring = lines.select("template", "needed", "id").distinct().groupBy("template", "needed").agg(
         F.count("*").alias("documents"), F.min("id").alias("first_id"))
-    return lines.join(stored(recurring.filter(F.col("documents") >= min_docs), "recurring"),
-                      "template")
+    recurring = recurring.filter(F.col("documents") >= F.col("needed")).drop("needed")
+    return lines.drop("needed").join(stored(recurring, "recurring"), "template")
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          min_docs: int = 3, min_tokens: int = 5, leading: int = 3,
-                         similar: float = 0.7) -> DataFrame:
+                         similar: float = 0.7, passage_tokens: int = 50) -> DataFrame:
     """`docs` with the lines dropped whose template occurs in at least `min_docs` documents.
 
-    The document with the smallest id keeps them, so no text is lost altogether. Every row stays,
+    Equal lines of `passage_tokens` tokens or more are dropped from two documents on. The document with
+    the smallest id keeps them, so no text is lost altogether. Every row stays,
     if need be with an empty text; NULL texts stay NULL. Lines under `min_tokens` tokens are never
     dropped. Adds `dropped_lines`, in place of any column of that name. Rows without an id are
-    left as they are.
+    left as they are. Rows that share an id count as one document: a line number dropped in one of
+    them is dropped in all.
     """
-    found = template_lines(docs, id_col, text_col, min_docs, min_tokens, leading, similar)
+    found = template_lines(docs, id_col, text_col, min_docs, min_tokens, leading, similar, passage_tokens)
     gone = found.filter(F.col("id") != F.col("first_id")).groupBy(F.col("id").alias("_id")).agg(
         F.collect_set("line").alias("_gone"))
-    kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_gone", i))
+    # As a lambda's variable the lines are cut once, not again for each line that stays.
+    kept = F.transform(F.array(F.split(text_col, "\n")), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone"), lambda i: lines[i]), "\n"))[0]
     edited = docs.drop("dropped_lines").join(gone, F.col(id_col) == F.col("_id"), "left")
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)
     count = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone"))
     return edited.withColumns({text_col: text, "dropped_lines": count}).drop("_id", "_gone")
