@@ -20,14 +20,13 @@ WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 def template_lines(docs: DataFrame, id_col: str, text_col: str, min_docs: int, min_tokens: int,
                    leading: int, similar: float, passage_tokens: int) -> DataFrame:
     """(id, line, template, documents, first_id) for every line of a recurring template."""
-    # Only texts that hold such blanks at all need the pattern.
-    uneven = F.lit(False)
+    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n"))
+                        .alias("line", "value"))
+    uneven = F.lit(False)  # only lines that hold such blanks need the pattern
     for blank in BLANKS:
-        uneven = uneven | F.contains(F.col(text_col), F.lit(blank))
-    lines = docs.select(F.col(id_col).alias("id"), uneven.alias("uneven"),
-                        F.posexplode(F.split(text_col, "\n")).alias("line", "value"))
-    lines = lines.withColumn("value", F.trim(F.when(F.col("uneven"), F.regexp_replace(
-        "value", r"\s+", " ")).otherwise(F.col("value")))).drop("uneven")
+        uneven = uneven | F.contains(F.col("value"), F.lit(blank))
+    lines = lines.withColumn("value", F.trim(F.when(uneven, F.regexp_replace("value", r"\s+", " "))
+                                             .otherwise(F.col("value"))))
     spaces = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(" "), F.lit("")))
     head = F.regexp_replace(F.substring_index("value", " ", leading), WITH_DIGIT, VARIABLE)
     lines = lines.filter(spaces >= min_tokens - 1).withColumn("leaf", F.xxhash64(spaces, head))
