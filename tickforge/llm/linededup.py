@@ -7,7 +7,7 @@ tokens, which they share anyway, are one template; a line that doesn't is compar
 digits aside. Any run of white space counts as one space.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.llm.common import stored
@@ -17,24 +17,36 @@ BLANKS = ["  ", "\t", "\v", "\f", "\r"]
 WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 
 
-def template_lines(docs: DataFrame, id_col: str, text_col: str, min_docs: int, min_tokens: int,
-                   leading: int, similar: float, passage_tokens: int) -> DataFrame:
-    """(id, line, template, documents, first_id) for every line of a recurring template."""
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n"))
-                        .alias("line", "value"))
-    uneven = F.lit(False)  # only lines that hold such blanks need the pattern
+def even_blanks(text_col: str) -> Column:
+    """The text with every run of white space inside a line as one space."""
+    text = F.col(text_col)
+    uneven = F.lit(False)  # few texts hold such blanks, and only those need the pattern
     for blank in BLANKS:
-        uneven = uneven | F.contains(F.col("value"), F.lit(blank))
-    lines = lines.withColumn("value", F.trim(F.when(uneven, F.regexp_replace("value", r"\s+", " "))
-                                             .otherwise(F.col("value"))))
+        uneven = uneven | F.contains(text, F.lit(blank))
+    return F.when(uneven, F.regexp_replace(text, r"[ \t\x0B\f\r]+", " ")).otherwise(text)
+
+
+def recurring(lines: DataFrame, key: str, min_docs: int) -> DataFrame:
+    """(key, first_id) of every key that lines of at least `min_docs` documents have."""
+    counts = lines.filter(F.col(key).isNotNull()).select(key, "id").distinct().groupBy(key).agg(
+        F.count("*").alias("documents"), F.min("id").alias("first_id"))
+    return counts.filter(F.col("documents") >= min_docs).drop("documents")
+
+
+def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_docs: int, min_tokens: int,
+                    leading: int, similar: float, passage_tokens: int) -> DataFrame:
+    """(id, line, first_id) for every line that recurs, as a template or as an equal passage."""
+    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(even_blanks(text_col), "\n"))
+                        .alias("line", "value"))
+    lines = lines.withColumn("value", F.trim("value"))
     spaces = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(" "), F.lit("")))
     head = F.regexp_replace(F.substring_index("value", " ", leading), WITH_DIGIT, VARIABLE)
     lines = lines.filter(spaces >= min_tokens - 1).withColumn("leaf", F.xxhash64(spaces, head))
 
-    passage = spaces >= passage_tokens - 1
-    needed = F.when(passage, 2).otherwise(min_docs)
-    leaves = lines.select("leaf", needed.alias("needed"), "id").distinct().groupBy("leaf", "needed").count()
-    busy = stored(leaves.filter(F.col("count") >= F.col("needed")).select("leaf"), "busy-leaves")
+    passage = F.when(spaces >= passage_tokens - 1, F.xxhash64("value"))
+    places = stored(lines.select("id", "line", "leaf", passage.alias("passage")), "line-places")
+    passages = places.join(stored(recurring(places, "passage", 2), "passages"), "passage")
+    busy = stored(recurring(places, "leaf", min_docs).select("leaf"), "busy-leaves")
     lines = stored(lines.join(busy, "leaf", "left_semi").withColumn(
         "value", F.regexp_replace("value", WITH_DIGIT, VARIABLE)), "leaf-lines")
 
@@ -48,20 +60,13 @@ def template_lines(docs: DataFrame, id_col: str, text_col: str, min_docs: int, m
                        lambda x: x["token"]).alias("fields")), "leaf-templates")
 
     words = F.split("value", " ")
-    rest = F.size(words) - leading
-    agree = F.size(F.filter(F.zip_with(words, "fields", lambda a, b: a == b), lambda same: same)) - F.size(
-        F.filter(F.zip_with(F.slice(words, 1, leading), F.slice("fields", 1, leading), lambda a, b: a == b),
-                 lambda same: same))
-    own = F.struct(F.xxhash64("leaf", "value").alias("template"), needed.alias("needed"))
-    general = F.struct(F.col("leaf").alias("template"), F.lit(min_docs).alias("needed"))
-    fits = agree >= similar * rest
-    # A passage recurs as it stands from two documents on, and as a template like any other line.
-    kinds = F.when(fits & passage, F.array(general, own)).when(fits, F.array(general)).otherwise(F.array(own))
-    lines = stored(lines.join(templates, "leaf").select("id", "line", F.inline(kinds)), "line-templates")
-    recurring = lines.select("template", "needed", "id").distinct().groupBy("template", "needed").agg(
-        F.count("*").alias("documents"), F.min("id").alias("first_id"))
-    recurring = recurring.filter(F.col("documents") >= F.col("needed")).drop("needed")
-    return lines.drop("needed").join(stored(recurring, "recurring"), "template")
+    same = lambda a, b: F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda equal: equal))
+    rest = lambda tokens: F.slice(tokens, leading + 1, F.size(words))
+    fits = same(rest(words), rest(F.col("fields"))) >= similar * (F.size(words) - leading)
+    lines = stored(lines.join(templates, "leaf").select("id", "line", F.when(fits, F.col("leaf")).otherwise(
+        F.xxhash64("leaf", "value")).alias("template")), "line-templates")
+    found = lines.join(stored(recurring(lines, "template", min_docs), "templates"), "template")
+    return found.select("id", "line", "first_id").unionByName(passages.select("id", "line", "first_id"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -76,7 +81,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     left as they are. Rows that share an id count as one document: a line number dropped in one of
     them is dropped in all.
     """
-    found = template_lines(docs, id_col, text_col, min_docs, min_tokens, leading, similar, passage_tokens)
+    found = recurring_lines(docs, id_col, text_col, min_docs, min_tokens, leading, similar, passage_tokens)
     gone = found.filter(F.col("id") != F.col("first_id")).groupBy(F.col("id").alias("_id")).agg(
         F.collect_set("line").alias("_gone"))
     # As a lambda's variable the lines are cut once, not again for each line that stays.
