@@ -51,8 +51,16 @@ def test_sequential_and_snapshot_sizing(spark):
     c = ctx(spark, rows)
     seq = {r["symbol"]: r["qty"] for r in ops.trade_decisions(c).collect()}
     snap = {r["symbol"]: r["qty"] for r in ops.entry_decisions(c).collect()}
+    fixed = {r["symbol"]: r["qty"] for r in ops.trade_decisions(c, mode="snapshot").collect()}
     assert seq == {"A": 10, "B": 9}
-    assert snap == {"A": 10, "B": 10}
+    assert snap == fixed == {"A": 10, "B": 10}
+
+
+def test_a_missing_quote_buys_one_share_or_none(spark):
+    c = ctx(spark, [(1, "A", 0, "BUY", 0.70, False, None, None, None, False, None, 10000.0)])
+    one, none = ops.trade_decisions(c).first(), ops.trade_decisions(c, on_missing_quote="skip").first()
+    assert (one.action, one.qty) == ("BUY", 1)
+    assert (none.action, none.reason, none.qty) == ("SKIP", "insufficient_cash", 0)
 
 
 def test_sell_credits_cash_before_later_buys(spark):

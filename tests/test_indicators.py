@@ -93,3 +93,11 @@ def test_latest_row_per_symbol(spark):
     df = bars(spark, [1.0, 2.0, 3.0], "A").unionByName(bars(spark, [5.0], "B"))
     got = {r["symbol"]: r["close"] for r in dataset.latest_row(df).collect()}
     assert got == {"A": 3.0, "B": 5.0}
+
+
+def test_unlabelled_rows_and_whole_history_are_choices(spark):
+    df = bars(spark, [100.0 + i % 7 for i in range(70)], highs=[109.0] * 70, lows=[90.0 - i % 3 for i in range(70)])
+    every, labelled = dataset.feature_table(df), dataset.feature_table(df, drop_unlabeled=True)
+    last = df.agg({"date": "max"}).first()[0]
+    assert [r.date for r in every.exceptAll(labelled).collect()] == [last]
+    assert dataset.lookback(df, last, None).count() == 70 and dataset.lookback(df, last, 10).count() == 10

@@ -7,10 +7,16 @@ from tickforge import schemas
 from tickforge.operators.indicators import all_features, drop_internal
 
 
-def feature_rows(clean: DataFrame, label: bool = True) -> DataFrame:
-    """Every clean bar with all feature columns, before incomplete rows are dropped."""
+def feature_rows(clean: DataFrame, label: bool = True, drop_unlabeled: bool = False) -> DataFrame:
+    """Every clean bar with all feature columns, before incomplete rows are dropped.
+
+    Rows without a next return, as a symbol's last one, are labelled 0 or, with `drop_unlabeled`, left out.
+    """
     cols = schemas.FEATURE_TABLE_COLUMNS if label else schemas.LIVE_FEATURE_COLUMNS
-    return drop_internal(all_features(clean.select(*schemas.BAR_COLUMNS), label)).select(*cols)
+    rows = all_features(clean.select(*schemas.BAR_COLUMNS), label)
+    if label and drop_unlabeled:
+        rows = rows.filter(F.col("next_return").isNotNull())
+    return drop_internal(rows).select(*cols)
 
 
 def complete(cols) -> F.Column:
@@ -25,8 +31,8 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
     return rows.na.drop("any")
 
 
-def feature_table(clean: DataFrame, label: bool = True) -> DataFrame:
-    return drop_incomplete(feature_rows(clean, label))
+def feature_table(clean: DataFrame, label: bool = True, drop_unlabeled: bool = False) -> DataFrame:
+    return drop_incomplete(feature_rows(clean, label, drop_unlabeled))
 
 
 def _profiled(rows: DataFrame, skip=("symbol", "date")):
@@ -88,7 +94,8 @@ def latest_row(df: DataFrame, keys=("symbol",), order="date") -> DataFrame:
     return top.select(*keys, *[F.col("_r." + c).alias(c) for c in rest])
 
 
-def lookback(bars: DataFrame, as_of, days: int = 120) -> DataFrame:
-    """The trailing slice as_of - days < date <= as_of used for scoring."""
+def lookback(bars: DataFrame, as_of, days: int | None = 120) -> DataFrame:
+    """The trailing slice as_of - days < date <= as_of used for scoring; all history without `days`."""
     as_of = F.to_date(F.lit(str(as_of)))
-    return bars.filter((F.col("date") > F.date_sub(as_of, days)) & (F.col("date") <= as_of))
+    upto = bars.filter(F.col("date") <= as_of)
+    return upto if days is None else upto.filter(F.col("date") > F.date_sub(as_of, days))

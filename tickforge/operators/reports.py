@@ -106,23 +106,16 @@ def recent_closed_orders(states: DataFrame, k: int = 20) -> DataFrame:
 def benchmark_return(curve: DataFrame, index: DataFrame, as_of) -> DataFrame:
     """Buy-and-hold index return from each account's first run date to the report date.
 
-    start_close is the first valid close on or after the first run's date, end_close the last
-    valid close before the report date: both are as-of lookups into the index.
+    start_close is the first valid close on or after the first run's date, an as-of lookup into the
+    index. end_close, the last valid close before the report date, is one row for all accounts.
     """
     as_of = F.to_date(F.lit(str(as_of)))
-    last_day = F.date_sub(as_of, 1)
     starts = curve.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("_runs"), F.min("date").alias("start_date")).filter(
-        F.col("_runs") >= 2).withColumn("_last_day", last_day)
+        F.count(F.lit(1)).alias("_runs"), F.min("date").alias("date")).filter(F.col("_runs") >= 2)
     valid = index.filter(F.col("close").isNotNull() & (F.col("date") < as_of))
-    first = asof(starts.select(F.col("start_date").alias("date")), valid, ["close"],
-                 direction="forward")
-    end = asof(starts.select(F.col("_last_day").alias("date")), valid, ["close"],
-               direction="backward").select(F.col("date").alias("_last_day"),
-                                            F.col("match_date").alias("end_date"),
-                                            F.col("close").alias("end_close"))
-    out = (starts.join(first.withColumnRenamed("date", "start_date"), "start_date", "left")
-           .join(end, "_last_day", "left"))
+    first = asof(starts, valid, ["close"], direction="forward")
+    end = valid.agg(F.max("date").alias("end_date"), F.max_by("close", "date").alias("end_close"))
+    out = starts.join(first, "date").withColumnRenamed("date", "start_date").crossJoin(F.broadcast(end))
     out = out.filter(F.col("match_date").isNotNull() & (F.col("end_date") >= F.col("start_date")))
     return out.select(
         "account_id", "start_date", F.col("close").alias("start_close"), "end_close",
