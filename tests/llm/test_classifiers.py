@@ -77,3 +77,16 @@ def test_held_out_accuracy_on_documents(spark, data_dir):
     right = rows.agg(F.avg(((F.col("good") >= 0.3).cast("int") == F.col("quality")).cast("int")),
                      F.avg(((F.col("bad") >= 0.7).cast("int") == F.col("toxic")).cast("int"))).first()
     assert right[0] > 0.98 and right[1] > 0.95
+
+
+def test_wording_alone_tells_good_from_poor(spark):
+    good = ["clear", "brief", "sound", "careful"]
+    poor = ["cheap", "click", "prize", "winner"]
+    text = lambda i, words: f"some {words[i % 4]} writing with {words[i // 4 % 4]} parts number{chr(97 + i % 26)}"
+    rows = [(i, text(i // 2, good if i % 2 else poor), i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(docs, docs.select("doc_id", "quality"))
+    new = spark.createDataFrame([(1, "Careful and clear pages"), (0, "a prize for every click"),
+                                 (0, "the winner: cheap"), (1, "brief, yet sound")], "quality int, text string")
+    scores = {r.text: (r.score, r.quality) for r in model.add_score(new).collect()}
+    assert min(s for s, q in scores.values() if q) > max(s for s, q in scores.values() if not q)

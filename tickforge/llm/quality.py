@@ -22,18 +22,20 @@ RUNS = re.compile(r"(.)\1{2,}")
 REPEATED = (0.01, 0.05, 0.2, 0.5)
 
 
-def form_features(text: str) -> set[str]:
-    """Distinct one- and two-word forms of a whole text: how words are written, not which they are.
+def ngram_features(text: str) -> set[str]:
+    """Distinct one- and two-word n-grams of a whole text, as words and as forms.
 
-    A form keeps a word's capitals, digits and signs. A text in which words follow themselves also
-    has a feature for each share of repeats it reaches.
+    Words are compared in small letters. A form is how a word is written, not which it is: it keeps the
+    capitals, digits and signs. A text in which words follow themselves also has a feature for each
+    share of repeats it reaches.
     """
     words = text.encode("utf-8", "replace").replace(b"\n", b" \n ").split(b" ")
     forms = b" ".join(words).translate(SHAPES, SMALL).decode("ascii").split(" ")
-    pairs = set(zip(forms, forms[1:]))
-    short = {f: RUNS.sub(r"\1\1\1", f)[:12] for f in {*forms}}
+    short = {f: RUNS.sub(r"\1\1\1", f) for f in {*forms}}
+    plain = text.lower().split()
     repeats = sum(map(eq, words, words[1:])) / len(words)
-    return ({short[f] for f in short} | {f"{short[a]} {short[b]}" for a, b in pairs}
+    return ({*short.values()} | {f"{short[a]} {short[b]}" for a, b in set(zip(forms, forms[1:]))}
+            | {f"word {w}" for w in {*plain}} | {f"words {a} {b}" for a, b in set(zip(plain, plain[1:]))}
             | {f"repeats {share}" for share in REPEATED if repeats >= share})
 
 
@@ -84,7 +86,7 @@ class QualityModel:
 
     def add_score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
         """`docs` with the probability of good quality, 0 to 1; NULL counts as an empty text."""
-        return add_linear_score(docs, form_features, self.weights, self.bias, text_col, score_col)
+        return add_linear_score(docs, ngram_features, self.weights, self.bias, text_col, score_col)
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -92,12 +94,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           max_features: int = 8000) -> QualityModel:
     """Fit on at most `max_labelled` labelled texts: `labels` holds ids and 1 (good) or 0 (poor).
 
-    Rows without a label are left out. With one class only, every score is that class.
+    Rows without a label are left out. With one class only, every score is that class. The model
+    keeps the `max_features` n-grams that tell the classes apart best.
     """
     labels = labels.filter(F.col(label_col).isin(0, 1)).dropDuplicates([id_col])
     chosen = sampled(labels, id_col, max_labelled).select(id_col, F.col(label_col).cast("int")
                                                           .alias("target"))
-    forms, good, rows = sample_matrix(docs, chosen, id_col, text_col, form_features, at_least=5,
+    forms, good, rows = sample_matrix(docs, chosen, id_col, text_col, ngram_features, at_least=5,
                                       most=max_features)
     if not len(good) or good.min() == good.max():
         return QualityModel({}, 30.0 if len(good) and good[0] else -30.0)
