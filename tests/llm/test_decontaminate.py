@@ -47,6 +47,16 @@ def test_windows_overlaps_short_items_and_odd_rows(spark):
     _check(spark, docs[:3], [(4, "")])
 
 
+def test_repeated_rows_and_missing_ids_are_measured_each_for_itself(spark):
+    text = " ".join(f"w{i}" for i in range(14))
+    docs = spark.createDataFrame([(1, text), (1, text), (1, "w1 plain"), (None, text), (None, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(7, text)], "item_id long, text string")
+    got = sorted(map(tuple, decontaminate.contamination(docs, items).collect()), key=str)
+    assert got == sorted([(1, 14, 14, [7]), (1, 14, 14, [7]), (1, 2, 0, []), (None, 14, 14, [7]),
+                          (None, 0, 0, [])], key=str)
+
+
 def test_equals_brute_force_on_documents(spark, data_dir):
     read = lambda name: [tuple(r) for r in spark.read.parquet(
         f"{data_dir}/sf0.01/{name}.parquet").select(

@@ -25,6 +25,9 @@ def test_exact_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     got = sorted(map(tuple, exactdedup.exact_duplicates(docs).collect()), key=str)
     assert got == _brute(rows)
+    digest = lambda t: hashlib.sha256((t or "").encode().lower()).hexdigest()
+    found = exactdedup.exact_duplicates(docs, digest_col="digest").select("doc_id", "digest").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(r[0], digest(r[1])) for r in rows], key=str)
     assert exactdedup.exact_duplicates(docs.limit(0)).count() == 0
 
 

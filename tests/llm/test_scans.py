@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickforge.llm import licenses, secrets, warc
 
@@ -39,6 +40,56 @@ def test_rules_and_models_find_secrets_and_leave_words(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+def _share_found(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return secrets.find_secrets(docs).filter("size(spans) > 0").count() / len(texts)
+
+
+def test_random_strings_of_every_alphabet_and_length_are_found(spark):
+    rng, low = random.Random(3), {}
+    texts, groups = [], []
+    for letters in secrets.RANDOM_ALPHABETS:
+        for size in (16, 20, 24, 32, 40):
+            groups += [(letters, size)] * 100
+            texts += ["the key " + "".join(rng.choices(letters, k=size)) + " was sent" for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id for r in secrets.find_secrets(docs).filter("size(spans) > 0").collect()}
+    for i, group in enumerate(groups):
+        low[group] = low.get(group, 0) + (i in found)
+    assert {g: n for g, n in low.items() if n < 90} == {}
+
+
+def test_ordinary_identifiers_are_left_alone(spark):
+    words = """account balance customer order history payment invoice shipping address product catalog
+        session manager request handler response builder network timeout default config parser message
+        queue worker thread buffer stream reader writer index search result page template user profile
+        image upload download service client server database table column value update delete""".split()
+    rng, texts = random.Random(4), []
+    for _ in range(100):
+        w = rng.sample(words, 4)
+        texts += ["_".join(w), w[0] + "".join(x.title() for x in w[1:]), "/".join(w), "-".join(w),
+                  "_".join(w).upper(), "".join(w[:3])]
+    assert _share_found(spark, texts) < 0.02
+
+
+def test_archive_of_repeated_rows_and_ids(spark, tmp_folder):
+    big, other = "b" * 2000, "o" * 3000
+    rows = [(1, "u", big), (1, "u", big), (1, "v", other), (2, "w", other), (None, "n", big), (None, "n", "z"),
+            (None, "n", "z")]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"),
+                       f"{tmp_folder}/r")
+    out = warc.read_archive(spark, f"{tmp_folder}/r").select(
+        warc.record_reference("WARC-Record-ID").cast("long"), F.col("payload").cast("string"),
+        warc.record_reference("WARC-Refers-To")).collect()
+    assert sorted(map(tuple, out), key=str) == sorted(
+        [(1, big, None), (1, big, None), (1, other, "2"), (2, other, None), (None, big, None),
+         (None, "z", None), (None, "z", None)], key=str)
+    assert spark.read.parquet(f"{tmp_folder}/r/payloads").count() == 3
+    warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string, id int"),
+                       f"{tmp_folder}/e")
+    assert warc.read_archive(spark, f"{tmp_folder}/e").count() == 0
+
+
 def test_archive_round_trip(spark, tmp_folder):
     big, small = "<p>é</p>" * 300, "<p>x</p>"
     rows = [(1, "u1", big), (2, "u2", big), (5, None, big), (3, "u\r\n3", small), (4, "u4", small),

@@ -74,7 +74,7 @@ def test_near_duplicates_of_odd_rows(spark):
     assert [tuple(r) for r in got] == [(1, 1), (3, 3), (5, 3), (8, 8), (8, 8), (9, 8), (None, 3)]
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r[2] for r in kept.collect()) == ["n", "q", "y", "z", "z"]
+    assert sorted(r[2] for r in kept.collect()) == ["q", "y", "z"]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 

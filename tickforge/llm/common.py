@@ -23,6 +23,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """(row, doc): every row as a struct under a number of its own.
+
+    The table is stored, so the numbers hold however often it is read. They tell apart repeated rows
+    and rows without an id, and the struct keeps any column name out of the way.
+    """
+    return stored(df.select(F.monotonically_increasing_id().alias("row"),
+                            F.struct(F.col("*")).alias("doc")), name)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only. Pure ASCII strings take the fast built-in path."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

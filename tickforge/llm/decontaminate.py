@@ -112,14 +112,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     n_hit counts the words inside any occurrence of a window of `window` consecutive words of an
     item; items is the sorted array of the items with such windows. NULL and empty texts have no
-    words. Items without words are never found. Repeated rows are measured together: ids should
-    name documents.
+    words. Items without words are never found. Each row is measured for itself, also where ids are
+    NULL or repeated.
     """
     windows = stored(item_windows(benchmark, item_col, item_text_col, window), "item-windows")
     passes, sizes = shingle_filter(windows)
-    found = stored(benchmark_runs(docs.select(F.col(id_col).alias("id"), F.col(text_col)
-                                              .alias("text")), passes, sizes or [SHINGLE]), "runs")
-    doc_runs = found.select("id", F.explode("runs").alias("run"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = stored(benchmark_runs(texts, passes, sizes or [SHINGLE]).withColumn(
+        "row", F.monotonically_increasing_id()), "runs")
+    doc_runs = found.select("row", F.explode("runs").alias("run"))
     runs = stored(doc_runs.groupBy("run").agg(F.count("*").alias("copies")), "distinct-runs")
 
     words = runs.select("run", "copies", F.split("run", " ").alias("in_run"))
@@ -146,11 +147,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                           .alias("word")).distinct()
     by_run = covered.groupBy("run").agg(F.count("*").alias("n_hit"))
     run_items = hits.select("run", "words").join(windows, "words").select("run", "item_id").distinct()
-    n_hit = doc_runs.join(by_run, "run").groupBy("id").agg(F.sum("n_hit").alias("n_hit"))
-    items = doc_runs.join(run_items, "run").groupBy("id").agg(
+    n_hit = doc_runs.join(by_run, "run").groupBy("row").agg(F.sum("n_hit").alias("n_hit"))
+    items = doc_runs.join(run_items, "run").groupBy("row").agg(
         F.sort_array(F.collect_set("item_id")).alias("items"))
     none = F.array().cast(ArrayType(benchmark.schema[item_col].dataType))
-    return (found.select("id", "n_words").join(n_hit, "id", "left").join(items, "id", "left")
+    return (found.select("row", "id", "n_words").join(n_hit, "row", "left").join(items, "row", "left")
             .select(F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", none).alias("items")))
 

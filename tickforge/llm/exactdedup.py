@@ -24,9 +24,12 @@ def _shared(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", digest_col: str = None) -> DataFrame:
     """(id, keep_id, group_size, kept) for every row; the largest id of equal texts stays.
 
+    `digest_col` names a further column for the SHA-256 of the compared text. It costs a hash of the
+    texts that have no duplicate too.
+
     Repeated rows are equal texts that share an id: each counts, and all with the kept id stay. Rows
     without an id are dropped if their group has an id to keep, else all of them stay.
     """
@@ -39,9 +42,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
                   .select("id", F.sha2(normalised(), 256).alias("digest")), "full-hashes")
     groups = stored(full.groupBy("digest").agg(F.max("id").alias("keep_id"),
                                                F.count("*").alias("group_size")), "text-groups")
-    compared = full.join(groups, "digest").select("id", "keep_id", "group_size")
-    alone = keys.join(ids, F.col("id").eqNullSafe(F.col("open_id")), "left_anti").select(
-        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    compared = full.join(groups, "digest").select("id", "keep_id", "group_size", "digest")
+    others = rows.select("id", F.sha2(normalised(), 256).alias("digest")) if digest_col else (
+        keys.select("id", F.lit(None).cast("string").alias("digest")))
+    alone = others.join(ids, F.col("id").eqNullSafe(F.col("open_id")), "left_anti").select(
+        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
     return compared.unionByName(alone).select(
         F.col("id").alias(id_col), "keep_id", "group_size",
-        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        *([F.col("digest").alias(digest_col)] if digest_col else []))

@@ -68,9 +68,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the copy that stays, its group's size and its text's digest."""
-    docs = _table(spark, root, "documents")
-    digests = docs.select("doc_id", F.sha2(exactdedup.normalised(), 256).alias("text_sha256"))
-    return exactdedup.exact_duplicates(docs).join(digests, "doc_id")
+    return exactdedup.exact_duplicates(_table(spark, root, "documents"), digest_col="text_sha256")
 
 
 def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFrame:

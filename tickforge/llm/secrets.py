@@ -1,19 +1,21 @@
 """Secrets in text: fixed rules, and random-looking strings told apart by character Markov models.
 
-One pass over the texts keeps the rules' matches and all other long unbroken strings. Two models of
-character pairs, one of random strings and one of ordinary identifiers, are counted from labelled
-samples. A string is reported if its log-likelihood ratio favours the random model.
+One pass over the texts keeps the rules' matches and all other long unbroken strings. Models of
+character pairs are counted from labelled samples, one for each alphabet of random strings and each
+kind of ordinary identifier. A string is reported if its log-likelihood ratio, between the best random
+and the best ordinary model, favours the random one.
 """
 
 import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from tickforge.llm.common import map_column, stored
+from tickforge.llm.wordcounts import word_counts
 
 # Kind, pattern, measured group and least length of it. Order settles ties between kinds.
 RULES = (
@@ -27,7 +29,13 @@ LONG_HEX = re.compile(r"[0-9a-f]{16,}")  # finds the same hex matches without vi
 UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 BACKOFF = 5.0
-SAMPLE_LENGTH = 64
+LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+UPPER = LOWER.upper()
+# What the characters of keys and tokens are drawn from.
+RANDOM_ALPHABETS = (LOWER, UPPER, LOWER + DIGITS, UPPER + DIGITS, LOWER + UPPER, LOWER + UPPER + DIGITS,
+                    LOWER + UPPER + DIGITS + "+/", LOWER + UPPER + DIGITS + "-_")
+RANDOM_STRINGS, RANDOM_LENGTH = 2000, 40
+WORD = re.compile(rb"(?<![A-Za-z0-9+/_=-])[A-Za-z]{2,15}(?![A-Za-z0-9+/_=-])")
 SPAN = StructType().add("kind", StringType()).add("start", IntegerType()).add(
     "end", IntegerType()).add("value", StringType())
 ARROW_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
@@ -69,52 +77,86 @@ def candidate_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return map_column(rows, "text", "spans", kind, scan).select("id", "spans.*")
 
 
-def train_character_models(samples: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio of each character pair, from (value, random) samples: 1 random, 0 not.
+def random_samples(spark: SparkSession) -> DataFrame:
+    """(value, style, random, n): strings drawn evenly from each of the usual alphabets of keys."""
+    letters = F.element_at(F.array(*map(F.lit, RANDOM_ALPHABETS)), F.col("alphabet") + 1)
+    drawn = lambda i: F.substring(letters, F.pmod(F.xxhash64("id", "alphabet", i), F.length(letters))
+                                  .cast("int") + 1, F.lit(1))
+    value = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(RANDOM_LENGTH)), drawn), "")
+    alphabet = F.explode(F.sequence(F.lit(0), F.lit(len(RANDOM_ALPHABETS) - 1))).alias("alphabet")
+    return spark.range(RANDOM_STRINGS).select("id", alphabet).select(
+        value.alias("value"), F.concat(F.lit("random "), F.col("alphabet")).alias("style"),
+        F.lit(True).alias("random"), F.lit(1).cast("long").alias("n"))
 
-    Pairs are counted over all samples in Spark; only the table of pairs reaches the driver. A very
-    long string counts no more than one of SAMPLE_LENGTH characters.
+
+def identifier_samples(docs: DataFrame, text_col: str) -> DataFrame:
+    """(value, style, random, n): the corpus's own words, and names that programmers gave.
+
+    Words are counted over all texts, and stand in the joins usual in identifiers and paths. The names
+    are those of Spark's functions and settings, with the words that describe the settings.
+    """
+    spark = docs.sparkSession
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    words = word_counts(texts, [], "text", WORD.findall)
+    settings = spark.sql("SET -v").select(F.explode(F.split(F.concat_ws(" ", "key", "meaning"), "[^A-Za-z0-9/_.-]+"))
+                                          .alias("word"))
+    names = spark.sql("SHOW FUNCTIONS").select(F.col("function").alias("word")).unionByName(settings)
+    kinds = words.select("word", "n", F.lit("words").alias("style")).unionByName(
+        names.select("word", F.lit(1).cast("long").alias("n"), F.lit("names").alias("style")))
+    word = F.col("word")
+    joined = F.concat(word, F.lit("_"), word, F.initcap(word), F.lit("/"), word, F.lit("-"), word)
+    shouted = F.concat(F.upper(word), F.lit("_"), F.upper(word))
+    return kinds.filter(F.length(word) > 1).select(
+        F.explode(F.array(joined, shouted)).alias("value"), "style", F.lit(False).alias("random"), "n")
+
+
+def train_character_models(samples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probabilities of each character pair by model, and which models are of random strings.
+
+    `samples` are rows of (value, style, random, n); each style makes a model, and a value counts n
+    times. Pairs are counted in Spark; only their table, of a size that the alphabet bounds for each
+    style, reaches the driver.
     """
     pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1),
                         lambda i: F.substring(F.col("value"), i, F.lit(2)))
-    values = samples.filter(F.length("value") > 1).groupBy("value", "random").count()
-    weight = F.col("count") * F.least(F.lit(1.0), SAMPLE_LENGTH / F.length("value"))
-    counts = values.select("random", weight.alias("count"), F.explode(pairs).alias("pair")).groupBy(
-        "random", "pair").agg(F.sum("count").alias("n"))
-    table = np.zeros((2, len(ALPHABET), len(ALPHABET)))
-    inside = F.col("pair").rlike("^[A-Za-z0-9+/_=.-]{2}$")
-    for r in counts.filter(inside).toLocalIterator():
-        table[r.random, ALPHABET.index(r.pair[0]), ALPHABET.index(r.pair[1])] += r.n
+    counts = samples.filter(F.length("value") > 1).select(
+        "style", "random", "n", F.explode(pairs).alias("pair")).groupBy("style", "random", "pair").agg(
+        F.sum("n").alias("n")).filter(F.col("pair").rlike("^[A-Za-z0-9+/_=.-]{2}$")).collect()
+    styles = sorted({(r.random, r.style) for r in counts})
+    table = np.zeros((len(styles), len(ALPHABET), len(ALPHABET)))
+    for r in counts:
+        table[styles.index((r.random, r.style)), ALPHABET.index(r.pair[0]), ALPHABET.index(r.pair[1])] = r.n
     single = table.sum(axis=1, keepdims=True) + 0.5  # rare pairs lean on how common the second is
     single /= single.sum(axis=2, keepdims=True)
     logs = np.log((table + BACKOFF * single) / (table.sum(axis=2, keepdims=True) + BACKOFF))
-    return logs[1] - logs[0]
+    return logs, np.array([random for random, _ in styles], bool)
 
 
-def favours_random(value: str, ratios: np.ndarray, margin: float) -> bool:
-    """Whether the mean log-likelihood ratio of a string's character pairs exceeds the margin."""
+def favours_random(value: str, logs: np.ndarray, random: np.ndarray, margin: float) -> bool:
+    """Whether the log-likelihood ratio for each character pair, on average, exceeds the margin."""
     at = [i for i in map(ALPHABET.find, value) if i >= 0]
-    return len(at) > 1 and float(ratios[at[:-1], at[1:]].mean()) > margin
+    if len(at) < 2 or random.all() or not random.any():
+        return False
+    likely = logs[:, at[:-1], at[1:]].mean(axis=1)
+    return float(likely[random].max() - likely[~random].max()) > margin
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 samples: DataFrame = None, margin: float = 0.5) -> DataFrame:
+                 samples: DataFrame = None, margin: float = 0.3) -> DataFrame:
     """(id, base, spans) for every row: the rules' spans, and all spans with the models' in them.
 
     Spans are structs of kind, start, end and value; positions count characters from 0, the end
-    excluded. `samples` holds (value, random) strings; by default the rules' own secrets are the
-    random samples, and the long strings made of letters of one case the ordinary ones. NULL and
-    empty texts have no spans, and repeated rows are scanned each for itself.
+    excluded. `samples` holds labelled strings as `train_character_models` takes them; by default
+    they are those of `random_samples` and `identifier_samples`. A higher `margin` reports fewer
+    strings. NULL and empty texts have no spans, and repeated rows are scanned each for itself.
     """
     found = stored(candidate_spans(docs, id_col, text_col), "candidate-spans")
     if samples is None:
-        secret = found.select(F.explode("base.value").alias("value"), F.lit(1).alias("random"))
-        plain = found.select(F.explode("others.value").alias("value"), F.lit(0).alias("random"))
-        samples = secret.unionByName(plain.filter(F.col("value").rlike("^[A-Za-z]?[a-z]+$|^[A-Z]+$")))
-    ratios = train_character_models(samples)
+        samples = random_samples(docs.sparkSession).unionByName(identifier_samples(docs, text_col))
+    logs, random = train_character_models(samples)
 
     def judge(rows: pa.Array) -> pa.Array:
-        return pa.array([[s for s in r or [] if favours_random(s["value"], ratios, margin)]
+        return pa.array([[s for s in r or [] if favours_random(s["value"], logs, random, margin)]
                          for r in rows.to_pylist()], pa.list_(ARROW_SPAN))
 
     judged = map_column(found, "others", "added", ArrayType(SPAN), judge)

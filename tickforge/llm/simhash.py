@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.common import connected_components, stored
+from tickforge.llm.common import connected_components, numbered, stored
 
 BITS = 64
 CHUNK = 1 << 16
@@ -107,11 +107,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """`docs` without the near copies: of each component the row with the smallest id stays.
+    """`docs` without the near copies: of each component one row stays, one with the smallest id.
 
-    All columns are kept. Rows without an id stay.
+    All columns are kept. Repeated rows are copies of each other, and a row without an id stays only
+    if its component has no id.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    copies = found.filter(F.col(id_col) != F.col("component_id")).select(
-        F.col(id_col).alias("_copy_id")).distinct()
-    return docs.join(copies, docs[id_col] == copies["_copy_id"], "left_anti")
+    rows = numbered(docs, "numbered-rows")
+    own_id = F.col(f"doc.{id_col}")
+    key = F.struct(own_id.isNull().alias("no_id"), own_id.alias("id"), "row")
+    found = near_duplicates(rows.select(key.alias("key"), F.col(f"doc.{text_col}").alias("text")),
+                            "key", "text", shingle, max_bits)
+    copies = found.filter(F.col("key.row") != F.col("component_id.row")).select("key.row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")

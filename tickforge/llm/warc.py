@@ -22,7 +22,8 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
 
     Of records with equal payloads of at least 1000 bytes, the one with the largest id is the
     response and the others revisit it; smaller ones are all responses. A NULL body is an empty
-    payload and a NULL address an empty one. Ids should be unique and not NULL.
+    payload and a NULL address an empty one. Each row is a record, also if its id is repeated or NULL:
+    rows that share the largest id are all responses, as are rows without an id.
     """
     spark = pages.sparkSession
     rows = pages.select(F.col(id_col).alias("id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"),
@@ -31,7 +32,9 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
                        F.sha2("payload", 256).alias("digest"), F.sha1("payload").alias("sha1"))
     keys.write.parquet(f"{folder}/keys")
     keys = spark.read.schema(keys.schema).parquet(f"{folder}/keys")
-    shared = keys.groupBy("digest").agg(F.max("id").alias("owner"), F.count("*").alias("n"))
+    by_id = keys.groupBy("digest", "id").agg(F.count("*").alias("n"))
+    shared = by_id.groupBy("digest").agg(F.max(F.struct("id", "n")).alias("last"), F.sum("n").alias("n"))
+    shared = shared.select("digest", F.col("last.id").alias("owner"), F.col("last.n").alias("owners"), "n")
     shared.filter("n > 1").write.parquet(f"{folder}/shared")
     shared = spark.read.schema(shared.schema).parquet(f"{folder}/shared")
 
@@ -50,9 +53,15 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
         F.lit(CRLF))
     records.select("id", header.alias("header"), "digest").write.parquet(f"{folder}/headers")
 
-    copies = keys.join(shared, "digest").filter(F.col("id") < F.col("owner")).select("id")
-    once = rows.join(copies, "id", "left_anti")
-    once.select(F.sha2("payload", 256).alias("digest"), "payload").write.parquet(f"{folder}/payloads")
+    contents = rows.select("id", F.sha2("payload", 256).alias("digest"), "payload")
+    once = contents.join(shared, "digest", "left").filter(
+        F.col("n").isNull() | (F.col("id").eqNullSafe(F.col("owner")) & (F.col("owners") == 1)))
+    once.select("digest", "payload").write.parquet(f"{folder}/payloads")
+    repeated = shared.filter("owners > 1")
+    if not repeated.isEmpty():  # several rows with the id that owns the payload
+        again = contents.join(repeated, "digest").filter(F.col("id").eqNullSafe(F.col("owner")))
+        again.select("digest", "payload").dropDuplicates(["digest"]).write.mode("append").parquet(
+            f"{folder}/payloads")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
