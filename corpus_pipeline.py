@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm import bpe, decontaminate, linededup, queries, simhash
-from tickforge.llm.common import stored
+from tickforge.llm.common import numbered, stored
 
 TOXIC_SCORE = 0.7
 
@@ -37,9 +37,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't repeat benchmark passages in one word of twenty or more."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    bad = found.filter(decontaminate.is_contaminated()).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(bad, docs.doc_id == F.col("_id"), "left_anti")
+    rows = numbered(docs, "rows-to-check")
+    found = decontaminate.contamination(rows.select("row", "doc.text"), spark.read.parquet(
+        f"{sf_dir}/benchmark.parquet"), id_col="row")
+    bad = found.filter(decontaminate.is_contaminated()).select("row")
+    return rows.join(bad, "row", "left_anti").select("doc.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
