@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +131,18 @@ def test_licences_are_found_and_inherited(spark):
                    3: ("Apache-2.0", "a/LICENSE"), 4: (None, None), 5: ("GPL-3.0", None),
                    6: (None, None), 7: (None, None), 8: ("CC-BY-NC-4.0", None)}
     assert licenses.licences(files.limit(0), "id").count() == 0
+
+
+def test_whole_licence_texts_and_wrapped_headers(spark):
+    wrap = lambda text, width, mark="": "\n".join(mark + x for x in textwrap.wrap(" ".join(text.split()), width))
+    mit = "MIT License\n\nCopyright (c) 2020 A. Person\n\n" + wrap(licenses.MIT_TEXT, 70)
+    gpl = wrap(licenses.GPL_HEADER.format(2), 50, " * ") + "\nint main() { return 0; }\n" * 300
+    inside = "see the notes, released under the MIT License, and then " + "go on with the other matters " * 40
+    rows = [("p/LICENSE", mit), ("p/src/a.c", "code"), ("q/terms.txt", mit), ("q/b.c", None), ("r/main.c", gpl),
+            ("r/c.c", "code"), ("s/short.txt", "Released under the MIT License"), ("s/d.c", "code"),
+            ("t/e.c", inside), (None, mit)]
+    files = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id long, path string, text string")
+    got = {r.id: (r.licence, r.inherited_from) for r in licenses.licences(files, "id").collect()}
+    assert got == {0: ("MIT", None), 1: ("MIT", "p/LICENSE"), 2: ("MIT", None), 3: ("MIT", "q/terms.txt"),
+                   4: ("GPL-2.0", None), 5: (None, None), 6: ("MIT", None), 7: (None, None), 8: ("MIT", None),
+                   9: ("MIT", None)}

@@ -1,13 +1,15 @@
-"""Licences of files: TF-IDF similarity to known notices, then inheritance along directories.
+"""Licences of files: TF-IDF similarity to known notices and texts, then inheritance along directories.
 
-One pass keeps the lines that may be notices and the notice words each text has. Their document
-frequencies over all texts weigh the words. A line takes the licence of the template with the
-highest cosine. A file without a notice inherits from the nearest directory above it that has a
-licence file, found by joining directories with the licence files' directories.
+One pass keeps the passages around words such as "licence", whatever lines they are broken into, and
+the notice words each text has. Their document frequencies over all texts weigh the words. Each
+passage is compared with every template through a window of the template's length. A file without a
+notice inherits from the nearest directory above it that has a licence file, found by joining
+directories with the licence files' directories.
 """
 
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,24 +18,55 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from tickforge.llm.common import map_column, stored
 
-# Licence and how its notices usually read.
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+and associated documentation files (the "Software"), to deal in the Software without restriction,
+including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
+and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+subject to the following conditions: The above copyright notice and this permission notice shall be
+included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: Redistributions of source code must retain the above
+copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must
+reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution. Neither the name of the copyright
+holder nor the names of its contributors may be used to endorse or promote products derived from this
+software without specific prior written permission."""
+GPL_HEADER = """This program is free software; you can redistribute it and/or modify it under the terms of the
+GNU General Public License as published by the Free Software Foundation, either version {} of the License, or
+(at your option) any later version."""
+
+# Licence, and how its notices and texts usually read.
 TEMPLATES = (
     ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files"),
+    ("MIT", MIT_TEXT),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND "
+                   "CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", GPL_HEADER.format(3)),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", GPL_HEADER.format(2)),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD 3-clause license"),
+    ("BSD-3-Clause", BSD_TEXT),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 )
-NOTICE = re.compile(r"licen[cs]|copyright|permission is|public domain", re.IGNORECASE)
+NOTICE = re.compile(r"licen[cs]|copyright|permission is|redistribution and use|public domain", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)?")
-LICENCE_FILE = 0.5
+# The names under which a directory holds its licence.
+LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_.][^/]*)?$"
+FULL_TEXT = 60  # words; a file mostly made of so long a template is a licence file whatever its name
 
 
 def words_of(text: str) -> list[str]:
@@ -41,22 +74,42 @@ def words_of(text: str) -> list[str]:
 
 
 VOCABULARY = frozenset(w for _, t in TEMPLATES for w in words_of(t))
-
-
-def notice_lines(files: DataFrame) -> DataFrame:
-    """Adds the notice lines, notice words and word count of each text, in place of the text."""
+REACH = max(len(words_of(t)) for _, t in TEMPLATES)
+
+
+def passages(text: str) -> tuple[list[str], int]:
+    """Runs of words within REACH words of a notice word, and the number of words of the text."""
+    lower = text.lower()
+    marks, at = [m.start() for m in NOTICE.finditer(text)], 0
+    found = list(WORD.finditer(lower)) if marks and len(lower) == len(text) else []
+    if not found:
+        return ([" ".join(words_of(text))] if marks else []), len(words_of(text))
+    near, out = [], []
+    for mark in marks:
+        while at + 1 < len(found) and found[at].end() <= mark:
+            at += 1
+        if near and at - REACH <= near[-1][1]:
+            near[-1][1] = at + REACH
+        else:
+            near.append([max(0, at - REACH), at + REACH])
+    for start, end in near:
+        out.append(" ".join(m[0] for m in found[start:end]))
+    return out, len(found)
+
+
+def notice_passages(files: DataFrame) -> DataFrame:
+    """Adds the notice passages, notice words and word count of each text, in place of the text."""
     def scan(texts: pa.Array) -> pa.Array:
         rows = []
         for raw in texts.cast(pa.binary()).to_pylist():
             text = (raw or b"").decode("utf-8", "replace")
-            words = words_of(text)
-            lines = [x for x in text.split("\n") if NOTICE.search(x)] if NOTICE.search(text) else []
-            rows.append({"lines": lines, "known": sorted(VOCABULARY.intersection(words)),
-                         "n_words": len(words)})
-        return pa.array(rows, pa.struct([("lines", pa.list_(pa.string())),
+            near, n_words = passages(text)
+            rows.append({"passages": near, "known": sorted(VOCABULARY.intersection(words_of(text))),
+                         "n_words": n_words})
+        return pa.array(rows, pa.struct([("passages", pa.list_(pa.string())),
                                          ("known", pa.list_(pa.string())), ("n_words", pa.int64())]))
 
-    kind = StructType().add("lines", ArrayType(StringType())).add(
+    kind = StructType().add("passages", ArrayType(StringType())).add(
         "known", ArrayType(StringType())).add("n_words", LongType())
     return map_column(files, "text", "found", kind, scan).drop("text").select("*", "found.*").drop(
         "found")
@@ -70,48 +123,59 @@ def weights(known: DataFrame) -> dict[str, float]:
     return {w: math.log((n + 1) / (seen.get(w, 0) + 1)) + 1 for w in sorted(VOCABULARY)}
 
 
-def vector(text: str, idf: dict[str, float]) -> dict[str, float]:
-    """Sparse TF-IDF vector of unit length; unknown words weigh as much as the rarest known one."""
-    counts, rarest = {}, max(idf.values())
-    for w in words_of(text):
-        counts[w] = counts.get(w, 0) + idf.get(w, rarest)
-    norm = math.sqrt(sum(v * v for v in counts.values())) or 1.0
-    return {w: v / norm for w, v in counts.items()}
+def closest_window(words: list[str], template: Counter, idf: dict[str, float]) -> float:
+    """Highest TF-IDF cosine between a template and as many consecutive words.
+
+    Words that no template has weigh as much as the rarest one that some template has.
+    """
+    size, rarest = min(template.total(), len(words)), max(idf.values())
+    own = math.sqrt(sum((n * idf[w]) ** 2 for w, n in template.items()))
+    counts, square, dot, best = Counter(), 0.0, 0.0, 0.0
+    for i, word in enumerate(words):
+        changes = ((word, 1), (words[i - size], -1)) if i >= size else ((word, 1),)
+        for w, step in changes:
+            weight = idf.get(w, rarest) ** 2
+            square += weight * (2 * counts[w] * step + 1)
+            dot += weight * template.get(w, 0) * step
+            counts[w] += step
+        if i >= size - 1:
+            best = max(best, dot / own / math.sqrt(max(square, 1e-9)))
+    return best
 
 
 def licences(files: DataFrame, id_col: str, path_col: str = "path", text_col: str = "text",
-             similar: float = 0.6) -> DataFrame:
+             similar: float = 0.75) -> DataFrame:
     """(id, path, licence, similarity, inherited_from) for every file.
 
-    A file's own notice counts first: the most similar line at or above `similar`. A text mostly
-    made of a notice is a licence file and speaks for its directory and those below. licence is
-    NULL where neither is found, as for NULL and empty texts outside such directories. Repeated
-    rows are judged each for itself; a NULL path inherits nothing.
+    A file's own notice counts first: the most similar window at or above `similar`. A file named as
+    licence files are, or mostly made of a full licence text, speaks for its directory and those below.
+    licence is NULL where neither is found, as for NULL and empty texts outside such directories.
+    Repeated rows are judged each for itself; a NULL path inherits nothing and passes nothing on.
     """
     rows = files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"),
                         F.col(text_col).alias("text"))
-    found = stored(notice_lines(rows), "notice-lines")
+    found = stored(notice_passages(rows), "notice-passages")
     idf = weights(found)
-    templates = [(name, vector(text, idf)) for name, text in TEMPLATES]
+    templates = [(name, Counter(words_of(text))) for name, text in TEMPLATES]
 
-    def best(lines: pa.Array) -> pa.Array:
+    def best(lists: pa.Array) -> pa.Array:
         out = []
-        for texts in lines.to_pylist():
-            scores = [(sum(v * t.get(w, 0.0) for w, v in line.items()), name, size)
-                      for line, size in ((vector(x, idf), len(words_of(x))) for x in texts)
-                      for name, t in templates]
-            score, name, size = max(scores, default=(0.0, None, 0))
+        for near in lists.to_pylist():
+            scores = [(round(closest_window(words, t, idf), 9), t.total(), name)
+                      for words in map(str.split, near) if words for name, t in templates]
+            score, size, name = max(scores, default=(0.0, 0, None))
             out.append({"licence": name if score >= similar else None, "similarity": score,
                         "size": size})
         return pa.array(out, pa.struct([("licence", pa.string()), ("similarity", pa.float64()),
                                         ("size", pa.int64())]))
 
     kind = StructType().add("licence", "string").add("similarity", "double").add("size", "long")
-    own = map_column(found.select("id", "path", "lines", "n_words"), "lines", "own", kind, best)
+    own = map_column(found.select("id", "path", "passages", "n_words"), "passages", "own", kind, best)
     own = stored(own.select("id", "path", "n_words", "own.*").withColumn(
         "folder", F.regexp_replace("path", "/?[^/]*$", "")), "own-licences")
 
-    speaks = own.filter(F.col("licence").isNotNull() & (F.col("size") >= LICENCE_FILE * F.col("n_words")))
+    full = (F.col("size") >= FULL_TEXT) & (F.col("size") * 2 >= F.col("n_words"))
+    speaks = own.filter(F.col("licence").isNotNull() & (F.col("path").rlike(LICENCE_FILE) | full))
     by_folder = speaks.groupBy("folder").agg(F.max(F.struct("similarity", "licence", "path"))
                                              .alias("file"))
     parts = F.split("folder", "/")

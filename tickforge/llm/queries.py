@@ -112,13 +112,20 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
-    """The licence of every document: its own notice's, or that of its source's licence files.
+    """The licence of every document and web page: its own notice's, or that of its site's licence file.
 
-    A document's folder is its language within its source.
+    Pages lie in the folders of their addresses. Documents have no path, so they only get the licence
+    that they name themselves. One of doc_id and page_id is NULL in each row.
     """
-    docs = _table(spark, root, "documents")
-    path = F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))
-    return licenses.licences(docs.withColumn("path", path), "doc_id")
+    docs = _table(spark, root, "documents").select(
+        F.struct("doc_id", F.lit(None).cast("long").alias("page_id")).alias("id"),
+        F.lit(None).cast("string").alias("path"), "text")
+    place = F.nullif(F.regexp_extract("url", "^[A-Za-z]+://([^?#]*)", 1), F.lit(""))
+    pages = _table(spark, root, "pages").select(
+        F.struct(F.lit(None).cast("long").alias("doc_id"), "page_id").alias("id"),
+        place.alias("path"), F.col("html").alias("text"))
+    return licenses.licences(docs.unionByName(pages), "id").select("id.*", "path", "licence", "similarity",
+                                                                  "inherited_from")
 
 
 def infill_examples(spark: SparkSession, root: str) -> DataFrame:
