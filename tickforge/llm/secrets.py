@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from tickforge.llm.common import map_column, stored
-from tickforge.llm.wordcounts import word_counts
+from tickforge.llm.common import ROWS_AT_ONCE, map_column, stored
 
 # Kind, pattern, measured group and least length of it. Order settles ties between kinds.
 RULES = (
@@ -35,7 +34,8 @@ UPPER = LOWER.upper()
 RANDOM_ALPHABETS = (LOWER, UPPER, LOWER + DIGITS, UPPER + DIGITS, LOWER + UPPER, LOWER + UPPER + DIGITS,
                     LOWER + UPPER + DIGITS + "+/", LOWER + UPPER + DIGITS + "-_")
 RANDOM_STRINGS, RANDOM_LENGTH = 2000, 40
-WORD = re.compile(rb"(?<![A-Za-z0-9+/_=-])[A-Za-z]{2,15}(?![A-Za-z0-9+/_=-])")
+LONG_BYTES = re.compile(UNBROKEN.pattern.encode())
+CHUNK = 1 << 20
 SPAN = StructType().add("kind", StringType()).add("start", IntegerType()).add(
     "end", IntegerType()).add("value", StringType())
 ARROW_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
@@ -89,25 +89,47 @@ def random_samples(spark: SparkSession) -> DataFrame:
         F.lit(True).alias("random"), F.lit(1).cast("long").alias("n"))
 
 
+def joined_words(docs: DataFrame, text_col: str) -> DataFrame:
+    """(value, n): pairs of characters in all texts, with their words joined as in identifiers and paths.
+
+    Long unbroken strings are left out: they are what the models must judge. Pairs are added up within
+    each task, so no more than a table of them leaves it.
+    """
+    def count(batches):
+        table = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                texts = batch.column(0).slice(at, ROWS_AT_ONCE).to_pylist()
+                prose = LONG_BYTES.sub(b" ", b"\n".join(t or b"" for t in texts))
+                snake = prose.replace(b" ", b"_")
+                for form in (snake, snake.upper(), prose.replace(b" ", b"/"), prose.replace(b" ", b"-"),
+                             prose.title().replace(b" ", b"")):
+                    for i in range(0, len(form), CHUNK):
+                        codes = np.frombuffer(form[i:i + CHUNK + 1], np.uint8).astype(np.int64)
+                        table += np.bincount(codes[:-1] * 256 + codes[1:], minlength=1 << 16)
+        pairs = [int(p) for p in np.flatnonzero(table) if p < 1 << 15 and p % 256 < 128]
+        yield pa.RecordBatch.from_arrays([pa.array([chr(p // 256) + chr(p % 256) for p in pairs], pa.string()),
+                                          pa.array(table[pairs], pa.int64())], names=["value", "n"])
+
+    return docs.select(F.col(text_col).cast("binary")).mapInArrow(count, "value string, n long")
+
+
 def identifier_samples(docs: DataFrame, text_col: str) -> DataFrame:
     """(value, style, random, n): the corpus's own words, and names that programmers gave.
 
-    Words are counted over all texts, and stand in the joins usual in identifiers and paths. The names
-    are those of Spark's functions and settings, with the words that describe the settings.
+    The names are those of Spark's functions and settings, with the words that describe the settings.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    words = word_counts(texts, [], "text", WORD.findall)
-    settings = spark.sql("SET -v").select(F.explode(F.split(F.concat_ws(" ", "key", "meaning"), "[^A-Za-z0-9/_.-]+"))
-                                          .alias("word"))
-    names = spark.sql("SHOW FUNCTIONS").select(F.col("function").alias("word")).unionByName(settings)
-    kinds = words.select("word", "n", F.lit("words").alias("style")).unionByName(
-        names.select("word", F.lit(1).cast("long").alias("n"), F.lit("names").alias("style")))
+    described = F.split(F.concat_ws(" ", "key", "meaning"), "[^A-Za-z0-9/_.-]+")
+    names = spark.sql("SHOW FUNCTIONS").select(F.col("function").alias("word")).unionByName(
+        spark.sql("SET -v").select(F.explode(described).alias("word")))
     word = F.col("word")
     joined = F.concat(word, F.lit("_"), word, F.initcap(word), F.lit("/"), word, F.lit("-"), word)
     shouted = F.concat(F.upper(word), F.lit("_"), F.upper(word))
-    return kinds.filter(F.length(word) > 1).select(
-        F.explode(F.array(joined, shouted)).alias("value"), "style", F.lit(False).alias("random"), "n")
+    names = names.select(F.explode(F.array(joined, shouted)).alias("value"), F.lit("names").alias("style"),
+                         F.lit(False).alias("random"), F.lit(1).cast("long").alias("n"))
+    return names.unionByName(joined_words(docs, text_col).select(
+        "value", F.lit("words").alias("style"), F.lit(False).alias("random"), "n"))
 
 
 def train_character_models(samples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
