@@ -56,6 +56,13 @@ def test_links_equal_all_close_pairs(spark):
         assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_fingerprint_entries_are_not_broadcast(spark, tmp_folder):
+    spark.range(1000).select(F.col("id").alias("fingerprint")).write.parquet(tmp_folder + "/f")
+    links = simhash.fingerprint_links(spark.read.parquet(tmp_folder + "/f"), 4)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_components_of_chains_stars_and_none(spark):
     pairs = [(i, i + 1) for i in range(1, 40)] + [(100, 100 + i) for i in range(1, 9)] + [(7, 7)]
     df = spark.createDataFrame(pairs, "a long, b long")

@@ -78,7 +78,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int, col: str = "finger
         at = F.when(part == 0, F.lit(lowest)).otherwise(F.bit_count(part - 1).cast("int"))
         at = F.when(part == _signed(1 << (BITS - 1)), F.lit(BITS - 1)).otherwise(at)
         reporter = F.when(F.bit_count(part) <= 1, at).otherwise(reporter)
-    return a.join(b, (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
+    # The stored fingerprints look small enough to broadcast, but their entries are 64 times as many.
+    return a.join(b.hint("merge"), (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
                   & (F.col("a.fp") < F.col("b.fp")) & (F.bit_count(differ) <= max_bits)
                   & (F.col("a.bit") == reporter)).select(F.col("a.fp").alias("a"),
                                                          F.col("b.fp").alias("b"))
