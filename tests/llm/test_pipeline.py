@@ -15,6 +15,14 @@ def test_each_stage_keeps_columns_and_decides(spark, data_dir):
         assert 0 < changed < docs.count() / 2, name
 
 
+def test_documents_are_not_shuffled_to_drop_some(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated):
+        plan = stage(spark, docs, root)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_run_ends_in_tokens_of_clean_documents(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     out = corpus_pipeline.run(spark, root)

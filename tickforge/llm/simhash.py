@@ -118,5 +118,6 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     key = F.struct(own_id.isNull().alias("no_id"), own_id.alias("id"), "row")
     found = near_duplicates(rows.select(key.alias("key"), F.col(f"doc.{text_col}").alias("text")),
                             "key", "text", shingle, max_bits)
-    copies = found.filter(F.col("key.row") != F.col("component_id.row")).select("key.row")
+    # Once stored, a short list of copies is known to be short, and the documents need no shuffle.
+    copies = stored(found.filter(F.col("key.row") != F.col("component_id.row")).select("key.row"), "copies")
     return rows.join(copies, "row", "left_anti").select("doc.*")
