@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 
 from tickforge import schemas
 from tickforge.sources import bars as bar_source
@@ -158,3 +159,13 @@ def test_bars_csv_round_trip(spark, tmp_folder):
     bar_source.write_bars(df, tmp_folder + "/csv", fmt="csv")
     back = bar_source.read_bars_csv(spark, tmp_folder + "/csv").select(*schemas.BAR_COLUMNS)
     assert back.count() == 3 and back.exceptAll(df).count() == 0
+
+
+def test_a_symbol_is_stored_in_one_file(spark, tmp_folder):
+    days = F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("id").cast("int"))
+    rows = spark.range(40, numPartitions=4).select(
+        F.concat(F.lit("S"), F.col("id") % 3).alias("symbol"), days.alias("date"),
+        *[F.lit(1.0).alias(c) for c in bar_source.PRICES], F.lit(5).cast("long").alias("volume"))
+    bar_source.write_bars(rows, tmp_folder + "/bars")
+    stored = spark.read.parquet(tmp_folder + "/bars")
+    assert stored.count() == 40 and len(stored.inputFiles()) == 3

@@ -94,7 +94,7 @@ def write_feature_table(spark: SparkSession, clean_bars: DataFrame, out: str) ->
     profile = spark.read.parquet(out + "/profile")
     dataset.null_profile_of(profile).write.mode("overwrite").parquet(out + "/null_profile")
     dataset.cleanup_counts_of(profile).write.mode("overwrite").parquet(out + "/cleanup_counts")
-    (dataset.drop_incomplete(rows).write.mode("overwrite").partitionBy("symbol")
+    (bar_source.by_symbol(dataset.drop_incomplete(rows)).write.mode("overwrite").partitionBy("symbol")
      .parquet(out + "/table"))
     return out + "/table"
 

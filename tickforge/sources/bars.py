@@ -70,9 +70,14 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     return split_current(raw)[0]
 
 
+def by_symbol(rows: DataFrame) -> DataFrame:
+    """Rows brought together by symbol, so that a symbol's folder gets one file and not one per task."""
+    return rows.hint("rebalance", "symbol")
+
+
 def write_clean_bars(clean: DataFrame, path: str) -> None:
     """Replace the clean bar table, one folder per symbol."""
-    clean.write.mode("overwrite").partitionBy("symbol").parquet(path)
+    by_symbol(clean).write.mode("overwrite").partitionBy("symbol").parquet(path)
 
 
 def write_quarantine(quarantined: DataFrame, path: str) -> None:
@@ -116,5 +121,5 @@ def read_bars_csv(spark: SparkSession, path: str, symbol: str = None) -> DataFra
 
 def write_bars(bars: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Overwrite one dataset per symbol."""
-    (bars.select(*schemas.BAR_COLUMNS).write.mode("overwrite").partitionBy("symbol")
+    (by_symbol(bars.select(*schemas.BAR_COLUMNS)).write.mode("overwrite").partitionBy("symbol")
      .format(fmt).option("header", True).save(path))
