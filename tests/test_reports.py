@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tickforge import schemas
-from tickforge.operators import reports
+from tickforge.operators import reports, sketches
 from tickforge.operators.asof import asof
 
 
@@ -109,3 +109,11 @@ def test_watchlist_coverage(spark):
             got["A"]["duplicate_entry"]) == (True, True, False, True)
     assert (got["Z"]["has_bars"], got["Z"]["last_bar_date"], got["Z"]["has_quote"]) == (
         False, None, True)
+
+
+def test_small_groups_of_accounts_are_counted_exactly(spark):
+    rows = spark.range(9000).select(
+        (F.col("id") % 10).cast("string").alias("symbol"), F.col("id").alias("account_id"), F.lit("buy").alias("side"),
+        F.lit("2024-01-05 10:00:00").cast("timestamp").alias("submitted_at"))
+    got = sketches.order_popularity(rows.union(rows)).collect()
+    assert [(r.orders, r.accounts) for r in got] == [(1800, 900)] * 10

@@ -24,12 +24,16 @@ def return_quantiles(returns: DataFrame, value: str = "return_cc", by=("symbol",
     return q.select(*by, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def order_popularity(states: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Orders, approximate distinct accounts and buy share per symbol and UTC month."""
+def order_popularity(states: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Orders, approximate distinct accounts and buy share per symbol and UTC month.
+
+    A sketch starts as a short list and only grows with the accounts it has seen, to 2 ** lg_k cells, so
+    many small groups take little memory.
+    """
     m = states.withColumn("month", first_of_utc_month("submitted_at"))
     agg = m.groupBy("symbol", "month").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("account_id", rsd).alias("_acc"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_k)).alias("_acc"),
         F.avg(F.when(F.col("side") == "buy", 1.0).otherwise(0.0)).alias("buy_share"))
     return agg.select("symbol", "month", "orders",
                       F.least(F.greatest(F.col("_acc"), F.lit(1)), F.col("orders"))
