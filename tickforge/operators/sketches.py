@@ -1,6 +1,6 @@
 """Approximate aggregates for monitoring: quantile and distinct-count sketches.
 
-Both are mergeable sketches (Greenwald-Khanna summaries and HyperLogLog++), so every task
+Both are mergeable sketches (Greenwald-Khanna summaries and HyperLogLog), so every task
 reduces its share of a hot key to one small sketch before the shuffle.
 """
 
