@@ -41,6 +41,15 @@ def test_full_tables_are_rebuilt_without_changing_results(rank_file):
     assert [machine.encode_word(w.encode()) for w in words] == want
 
 
+def test_word_table_stays_within_its_bound(rank_file):
+    with open(rank_file, "rb") as f:
+        ranks = bpe.read_ranks(f.read())
+    machine, split = bpe.Transducer(ranks, kept_words=10), regex.compile(bpe.SPLIT_PATTERN)
+    text = " ".join(f"w{i}" for i in range(100)) * 2
+    assert machine.encode(text, split).tolist() == bpe.Transducer(ranks).encode(text, split).tolist()
+    assert len(machine.words) + len(machine.words.older) <= 20
+
+
 def test_round_trip_of_odd_rows(spark, rank_file):
     rows = [(1, None), (2, ""), (3, "A  b\n\n<|endoftext|> é‍"), (3, "x" * 40_000), (None, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").union(

@@ -95,14 +95,14 @@ class Words(dict):
     Full, it starts anew, but words used since the last time stay at hand.
     """
 
-    def __init__(self, encode_word):
-        self.encode_word, self.older = encode_word, {}
+    def __init__(self, encode_word, kept: int):
+        self.encode_word, self.kept, self.older = encode_word, kept, {}
 
     def __missing__(self, word: str) -> bytes:
         if (known := self.older.get(word)) is None:
             ids = self.encode_word(word.encode("utf-8", "surrogateescape"))
             known = array("i", ids).tobytes()
-        if len(self) >= KEPT_WORDS:
+        if len(self) >= self.kept:
             self.older = dict(self)
             self.clear()
         self[word] = known
@@ -112,15 +112,15 @@ class Words(dict):
 class Transducer:
     """A word's bytes in, token ids out. Its tables stay bounded: full ones are built anew."""
 
-    def __init__(self, ranks: dict[bytes, int], kept_states: int = KEPT_STATES):
-        self.kept_states = kept_states
+    def __init__(self, ranks: dict[bytes, int], kept_states: int = KEPT_STATES, kept_words: int = KEPT_WORDS):
+        self.kept_states, self.kept_words = kept_states, kept_words
         self.ranks, self.token_bytes = ranks, {i: b for b, i in ranks.items()}
         self.prefixes = {b[:n] for b in ranks for n in range(len(b) + 1)}
         self.forget()
 
     def forget(self) -> None:
         """Let go of all that was worked out from texts."""
-        self.edges, self.pairs, self.words = {}, {}, Words(self.encode_word)
+        self.edges, self.pairs, self.words = {}, {}, Words(self.encode_word, self.kept_words)
         self.restart()
 
     def restart(self) -> None:
@@ -200,8 +200,8 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def transducer(lines: bytes, kept_states: int = KEPT_STATES) -> Transducer:
-    return Transducer(read_ranks(lines), kept_states)
+def transducer(lines: bytes, kept_states: int = KEPT_STATES, kept_words: int = KEPT_WORDS) -> Transducer:
+    return Transducer(read_ranks(lines), kept_states, kept_words)
 
 
 @lru_cache(maxsize=2)
@@ -230,25 +230,26 @@ class BytePairCodec:
 
     keep_tables: whether Python workers keep the transducer's tables, up to 200 MB each, for later
     tasks. That is a tenth faster, but leaves less memory to a job's other steps.
-    kept_states: how many states a table holds before it is built anew, at about 1 KB each.
+    kept_states, kept_words: how many states and words a table holds before it is built anew, at about
+    1 KB and, as it may be kept twice, 0.4 KB each. They bound a worker's memory and don't change the ids.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str, split_pattern: str = SPLIT_PATTERN,
-                 keep_tables: bool = True, kept_states: int = KEPT_STATES):
+                 keep_tables: bool = True, kept_states: int = KEPT_STATES, kept_words: int = KEPT_WORDS):
         with open(rank_file, "rb") as f:
             self.lines = spark.sparkContext.broadcast(f.read())
         self.split_pattern = split_pattern
-        self.keep_tables, self.kept_states = keep_tables, kept_states
+        self.keep_tables, self.kept = keep_tables, (kept_states, kept_words)
 
     def encode(self, docs: DataFrame, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
         """`docs` with an array<int> of each text's token ids, in place of any column of that name.
 
         NULL and empty texts give an empty array.
         """
-        lines, pattern, states = self.lines, self.split_pattern, self.kept_states
+        lines, pattern, kept = self.lines, self.split_pattern, self.kept
 
         def encoded(texts: pa.Array) -> pa.Array:
-            machine, split = transducer(lines.value, states), regex.compile(pattern)
+            machine, split = transducer(lines.value, *kept), regex.compile(pattern)
             gc.disable()  # the many states would be searched for garbage over and over
             try:
                 rows = [machine.encode((t or b"").decode("utf-8", "surrogateescape"), split)
@@ -258,7 +259,7 @@ class BytePairCodec:
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
 
-        done = None if self.keep_tables else lambda: transducer(lines.value, states).forget()
+        done = None if self.keep_tables else lambda: transducer(lines.value, *kept).forget()
         return map_column(docs, text_col, ids_col, ArrayType(IntegerType()), encoded, done)
 
     def decode(self, docs: DataFrame, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
