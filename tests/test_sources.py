@@ -85,6 +85,11 @@ def test_order_state_fold(spark):
     assert st["1"]["event_count"] == 3 and st["2"]["is_open"]
 
 
+def test_order_events_are_dealt_out_before_they_are_sorted(spark):
+    plan = broker.order_states(_events(spark, [("1", "new", 1, 1)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
 def test_order_table_merge_is_idempotent(spark, tmp_folder):
     a = _events(spark, [("1", "new", 1, 1), ("2", "new", 1, 1)])
     b = _events(spark, [("1", "filled", 3, 3), ("1", "new", 1, 1)])

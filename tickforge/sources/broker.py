@@ -54,12 +54,13 @@ def order_states(events: DataFrame) -> DataFrame:
 
     The state is the event with the latest updated_at, then received_at, then the greatest
     status. It is an order-independent maximum, so any batching or arrival order gives the same
-    result. Exact repeats collapse in the map-side partial aggregation before the shuffle.
+    result. The events are dealt out by order first: repeats are few, so aggregating where the events
+    were read would only sort whole input files in memory.
     """
     rank = F.struct("updated_at", "received_at", "status", "account_id", "symbol", "side",
                     "order_type", "time_in_force", "qty", "filled_qty", "filled_avg_price",
                     "limit_price", "submitted_at")
-    merged = events.groupBy("order_id").agg(
+    merged = events.repartition("order_id").groupBy("order_id").agg(
         F.max(rank).alias("s"),
         F.count_distinct(F.struct("status", "updated_at", "received_at")).alias("event_count"))
     return merged.select(
