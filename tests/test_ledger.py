@@ -106,3 +106,10 @@ def test_cash_follows_fills_and_transfers(spark):
     assert got == {1: (40, 0, 1, 100.5, 100060.5, 100060.5, 0, True),
                    2: (3, 0, 0, 0, 99997, None, None, None),
                    3: (0, 0, 0, 0, 100000, 100000, 0, True)}
+
+
+def test_transfers_are_dealt_out_before_they_are_sorted(spark):
+    *_, accounts, transfers = _books(spark)
+    plan = ledger.cash_ledger(_books(spark)[0], broker.current_accounts(accounts), transfers)
+    plan = plan._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.split("Exchange hashpartitioning(transfer_id")[1].split("Exchange")[0]

@@ -68,6 +68,11 @@ def up_to_read(rows: DataFrame, reads: DataFrame, at: str, spread_by: str) -> Da
         F.col(at) <= F.col("read_at")).drop("_part", "read_at")
 
 
+def distinct_transfers(transfers: DataFrame) -> DataFrame:
+    """Each transfer once. Dealt out first, so that no task sorts all that it has read."""
+    return transfers.repartition("transfer_id").dropDuplicates(["transfer_id"])
+
+
 def position_reads(positions: DataFrame, accounts: DataFrame) -> DataFrame:
     """When each account's positions were last read; without any, when the account itself was."""
     seen = positions.select("account_id", "fetched_at", F.lit(1).alias("_with")).unionByName(
@@ -89,7 +94,7 @@ def position_reconciliation(events: DataFrame, positions: DataFrame, accounts: D
     reads = position_reads(positions, accounts)
     orders = order_states(up_to_read(events, reads, "updated_at", "order_id"))
     sign = F.when(F.col("side") == "buy", 1).when(F.col("side") == "sell", -1).otherwise(0)
-    moves = up_to_read(transfers.dropDuplicates(["transfer_id"]), reads, "booked_at", "transfer_id")
+    moves = up_to_read(distinct_transfers(transfers), reads, "booked_at", "transfer_id")
     nothing = F.lit(0.0)
     rows = (current_position_rows(positions).select(
                 "account_id", "symbol", _or_zero(to_double("qty")).alias("held"), nothing.alias("implied"))
@@ -118,7 +123,7 @@ def cash_ledger(events: DataFrame, accounts: DataFrame, transfers: DataFrame,
     traded = orders.groupBy("account_id").agg(
         of("buy").alias("bought"), of("sell").alias("sold"),
         F.count_if((F.col("filled_qty") > 0) & F.col("filled_avg_price").isNull()).alias("unpriced_fills"))
-    moves = up_to_read(transfers.dropDuplicates(["transfer_id"]), reads, "booked_at", "transfer_id")
+    moves = up_to_read(distinct_transfers(transfers), reads, "booked_at", "transfer_id")
     moved = moves.groupBy("account_id").agg(F.sum(_or_zero(to_double("amount"))).alias("transferred"))
     out = accounts.join(traded, "account_id", "left").join(moved, "account_id", "left").select(
         "account_id", _or_zero("bought").alias("bought"), _or_zero("sold").alias("sold"),
